@@ -36,7 +36,7 @@ def money(col: str) -> str:
     return whole_number(f"regexp_replace({col}, '[$,]', '', 'g')")
 
 
-_INCIDENT_TEXT_COLUMNS = [
+INCIDENT_COLUMNS = [
     "dr_no", "date_rptd", "date_occ", "time_occ", "area", "area_name", "rpt_dist_no",
     "part_1_2", "crm_cd", "crm_cd_desc", "mocodes", "vict_age", "vict_sex", "vict_descent",
     "premis_cd", "premis_desc", "weapon_used_cd", "weapon_desc", "status", "status_desc",
@@ -47,7 +47,7 @@ _INCIDENT_TEXT_COLUMNS = [
 def typed_select(table: str) -> str:
     """SELECT of one extract with dates and time typed and a source column."""
     cols = []
-    for c in _INCIDENT_TEXT_COLUMNS:
+    for c in INCIDENT_COLUMNS:
         if c in ("date_rptd", "date_occ"):
             cols.append(f"{us_date(c)} AS {c}")
         elif c == "time_occ":
