@@ -40,6 +40,33 @@ def haversine_km(lat1, lon1, lat2, lon2, swap_axes: bool = False) -> Column:
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+def sql_double(value: float) -> str:
+    """A double as a Spark SQL literal that parses back to the same value."""
+    return f"({float(value)!r}D)"
+
+
+def haversine_km_sql(lat1: str, lon1: str, lat2: str, lon2: str, swap_axes: bool = False) -> str:
+    """Spark SQL text of ``haversine_km`` over SQL operands (names or literals).
+
+    Building a long expression as one SQL string costs one call into the
+    JVM instead of one per operator; the formula is the same term for term,
+    so results agree with ``haversine_km`` to the bit.
+    """
+    if swap_axes:
+        lat1, lon1, lat2, lon2 = lon1, lat1, lon2, lat2
+    a = (
+        f"(POW(SIN((RADIANS({lat2}) - RADIANS({lat1})) / 2), 2) + COS(RADIANS({lat1})) * "
+        f"COS(RADIANS({lat2})) * POW(SIN((RADIANS({lon2}) - RADIANS({lon1})) / 2), 2))"
+    )
+    clamped = f"(CASE WHEN {a} > 1.0D THEN 1.0D WHEN {a} < 0.0D THEN 0.0D ELSE {a} END)"
+    return f"(12742.0D * ASIN(SQRT({clamped})))"
+
+
+def km_units_sql(km_sql: str) -> str:
+    """Spark SQL text of ``km_units``."""
+    return f"FLOOR({km_sql} * 10000.0D + 0.5D)"
+
+
 def km_units(km: Column) -> Column:
     """Kilometres rounded half up to four decimals, as a long count of units."""
     return F.floor(km * float(UNITS_PER_KM) + 0.5)

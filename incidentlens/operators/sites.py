@@ -21,7 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.functions.geo import haversine_km, km_units
+from incidentlens.functions.geo import (
+    haversine_km,
+    haversine_km_sql,
+    km_units,
+    km_units_sql,
+    sql_double,
+)
 
 # Up to this many sites the per-site distances are written out as separate
 # expressions; above it they are evaluated over an array literal.
@@ -89,14 +95,24 @@ class SiteIndex:
             F.struct(F.lit(s.lat).alias("lat"), F.lit(s.lon).alias("lon")) for s in self.sites
         ])
 
-    def choice(self, lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
-        """Nearest site as the long ``units * n + index``; NULL without a position."""
-        lat = F.col(lat) if isinstance(lat, str) else lat
-        lon = F.col(lon) if isinstance(lon, str) else lon
-        n = F.lit(self.n).cast("long")
+    def units_sql(self, site: Site, lat: str, lon: str) -> str:
+        """Spark SQL text of the rounded distance in units to one site."""
+        km = haversine_km_sql(lat, lon, sql_double(site.lat), sql_double(site.lon), self.swap_axes)
+        return km_units_sql(km)
+
+    def choice(self, lat: str = "lat", lon: str = "lon") -> Column:
+        """Nearest site as the long ``units * n + index``; NULL without a position.
+
+        ``lat`` and ``lon`` name columns. Up to ``MAX_UNROLLED_SITES`` the
+        per-site terms are written out as one SQL expression (built as text,
+        parsed once by the JVM); beyond it they run over an array literal.
+        """
         if self.n <= MAX_UNROLLED_SITES:
-            terms = [self.units_to(s, lat, lon) * n + F.lit(i) for i, s in enumerate(self.sites)]
-            return terms[0] if self.n == 1 else F.least(*terms)
+            terms = [f"{self.units_sql(s, f'`{lat}`', f'`{lon}`')} * {self.n}L + {i}L"
+                     for i, s in enumerate(self.sites)]
+            return F.expr(terms[0] if self.n == 1 else f"LEAST({', '.join(terms)})")
+        n = F.lit(self.n).cast("long")
+        lat, lon = F.col(lat), F.col(lon)
         keyed = F.transform(
             self._sites_literal(),
             lambda s, i: km_units(haversine_km(lat, lon, s["lat"], s["lon"], self.swap_axes)) * n + i,
@@ -142,27 +158,26 @@ class SiteIndex:
 
     # -- assigned site and all pairs ---------------------------------------
 
-    def assigned_units(self, key: Column | str, lat: Column | str = "lat",
-                       lon: Column | str = "lon") -> Column:
-        """Rounded distance in units to the site whose precinct equals ``key``.
+    def assigned_units(self, key: str, lat: str = "lat", lon: str = "lon") -> Column:
+        """Rounded distance in units to the site whose precinct equals column ``key``.
 
-        NULL when no site has that precinct (or the key is NULL).
+        NULL when no site has that precinct (or the key is NULL); with a
+        repeated precinct the nearer of its sites.
         """
-        key = F.col(key) if isinstance(key, str) else key
-        lat = F.col(lat) if isinstance(lat, str) else lat
-        lon = F.col(lon) if isinstance(lon, str) else lon
-        terms = [F.when(key == F.lit(s.prec), self.units_to(s, lat, lon)) for s in self.sites]
-        return terms[0] if self.n == 1 else F.least(*terms)
+        terms = [
+            f"CASE WHEN `{key}` = {s.prec} THEN {self.units_sql(s, f'`{lat}`', f'`{lon}`')} END"
+            for s in self.sites
+        ]
+        return F.expr(terms[0] if self.n == 1 else f"LEAST({', '.join(terms)})")
 
-    def pairs(self, lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
+    def pairs(self, lat: str = "lat", lon: str = "lon") -> Column:
         """Array of (prec, division, units) for every site, for ``inline``."""
-        lat = F.col(lat) if isinstance(lat, str) else lat
-        lon = F.col(lon) if isinstance(lon, str) else lon
+        lat_c, lon_c = F.col(lat), F.col(lon)
         return F.array(*[
             F.struct(
                 F.lit(s.prec).alias("prec"),
                 F.lit(s.division).cast("string").alias("division"),
-                self.units_to(s, lat, lon).alias("units"),
+                self.units_to(s, lat_c, lon_c).alias("units"),
             )
             for s in self.sites
         ])
