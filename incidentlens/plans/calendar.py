@@ -7,7 +7,7 @@ Window ranking runs only over the aggregated counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.operators.ranking import top_n_per_group
@@ -247,3 +247,40 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 STATUS_BY_YEAR_DUCKDB = f"""{_INC}
 SELECT CAST(year(date_occ) AS INTEGER) AS year, status, CAST(count(*) AS BIGINT) AS incident_count
 FROM inc WHERE date_occ IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+def monthly_change_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of incident counts per area, to spot unusual months.
+
+    One row per (area, year, month) with incidents (non-NULL area, parsable
+    occurrence date): its count, the count of the calendar month before in
+    the same area (0 when that month had none) and the difference. The
+    window runs over the aggregated monthly counts of one area at a time.
+    """
+    inc = _occurred(load_incidents(spark, data_dir)).where(F.col("area").isNotNull())
+    monthly = (
+        inc.groupBy("area", "year", "month").agg(F.count(F.lit(1)).alias("incident_count"))
+        .withColumn("month_index", F.col("year") * 12 + F.col("month") - 1)
+    )
+    w = Window.partitionBy("area").orderBy("month_index")
+    prev_index = F.lag("month_index").over(w)
+    prev_count = F.lag("incident_count").over(w)
+    previous = F.when(prev_index == F.col("month_index") - 1, prev_count).otherwise(F.lit(0))
+    return (
+        monthly.withColumn("previous_count", previous.cast("long"))
+        .withColumn("change", F.col("incident_count") - F.col("previous_count"))
+        .select("area", "year", "month", "incident_count", "previous_count", "change")
+        .orderBy("area", "year", "month")
+    )
+
+
+MONTHLY_CHANGE_BY_AREA_DUCKDB = f"""{_INC},
+m AS (SELECT area, CAST(year(date_occ) AS INTEGER) AS year, CAST(month(date_occ) AS INTEGER) AS month,
+             CAST(count(*) AS BIGINT) AS incident_count
+      FROM inc WHERE date_occ IS NOT NULL AND area IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.area, a.year, a.month, a.incident_count,
+       CAST(COALESCE(b.incident_count, 0) AS BIGINT) AS previous_count,
+       a.incident_count - COALESCE(b.incident_count, 0) AS change
+FROM m a LEFT JOIN m b ON a.area = b.area
+  AND b.year * 12 + b.month = a.year * 12 + a.month - 1
+ORDER BY 1, 2, 3"""

@@ -19,6 +19,7 @@ CASES = [
     (calendar.report_delay_by_year, calendar.REPORT_DELAY_BY_YEAR_DUCKDB),
     (calendar.cross_year_reports, calendar.CROSS_YEAR_REPORTS_DUCKDB),
     (calendar.status_by_year, calendar.STATUS_BY_YEAR_DUCKDB),
+    (calendar.monthly_change_by_area, calendar.MONTHLY_CHANGE_BY_AREA_DUCKDB),
     (periods.street_day_periods, periods.STREET_DAY_PERIODS_DUCKDB),
     (periods.day_periods_by_year, periods.DAY_PERIODS_BY_YEAR_DUCKDB),
     (periods.day_periods_by_premises, periods.DAY_PERIODS_BY_PREMISES_DUCKDB),
