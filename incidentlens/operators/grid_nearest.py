@@ -1,0 +1,103 @@
+"""Exact nearest site over a site table too large to inline, by grid search.
+
+Sites are bucketed into square cells, first of ``base_cell_deg`` degrees,
+then of twice that size, and so on. At each level a distinct point meets
+the sites of the 3 x 3 block of cells around it; the best site found is
+final once its rounded distance is below the least rounded distance any
+site outside the block could have (a lower bound from the block's edges),
+so the answer is exact. Only points that are not yet final go to the next,
+coarser level; at the last level the block spans the globe. Every step is
+an equi-join on cell ids plus a hash aggregate: no point is paired with
+every site. Work runs on distinct points, and each level's state is cut
+from its lineage with ``checkpoint()`` in the shared checkpoint folder.
+
+Cells do not wrap around the antimeridian: points and sites are assumed to
+lie on one side of longitude 180, as those of any one city do.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from incidentlens.functions.geo import EARTH_RADIUS_KM, haversine_km, km_units
+
+# Site precincts are packed below the distance as prec + 2^31 in 32 bits.
+_PREC_BITS = 32
+_PREC_OFFSET = 1 << 31
+_BLOCK = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
+
+
+def pack(units: Column, prec: Column) -> Column:
+    """Order (units, prec) as one long: the least long is the nearest, lowest precinct."""
+    return F.shiftleft(units.cast("long"), _PREC_BITS) + (prec.cast("long") + F.lit(_PREC_OFFSET))
+
+
+def unpack_units(key: Column) -> Column:
+    """Rounded distance in units of a packed key."""
+    return F.shiftright(key, _PREC_BITS)
+
+
+def unpack_prec(key: Column) -> Column:
+    """Precinct of a packed key."""
+    return (key.bitwiseAND(F.lit((1 << _PREC_BITS) - 1)) - F.lit(_PREC_OFFSET)).cast("int")
+
+
+def _outside_bound_units(cell_deg: float) -> Column:
+    """Least rounded distance (units) of any site outside the 3 x 3 block of a point."""
+    lat, lon = F.col("lat"), F.col("lon")
+    ci, cj = F.col("ci"), F.col("cj")
+    dlat = F.least(lat - (ci - 1) * cell_deg, (ci + 2) * cell_deg - lat)
+    dlon = F.least(lon - (cj - 1) * cell_deg, (cj + 2) * cell_deg - lon, F.lit(90.0))
+    by_lat = F.radians(dlat) * EARTH_RADIUS_KM
+    by_lon = F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(dlon))) * EARTH_RADIUS_KM
+    # one unit of margin absorbs floating error in the bound itself
+    return km_units(F.greatest(F.least(by_lat, by_lon), F.lit(0.0))) - 1
+
+
+def nearest_sites_grid(points: DataFrame, sites: DataFrame, base_cell_deg: float = 0.05,
+                       levels: int = 14) -> DataFrame:
+    """Nearest site of each distinct located (lat, lon) of ``points``.
+
+    ``sites`` has columns prec, lat, lon. Returns (lat, lon, key) where
+    ``key`` packs the rounded distance in units and the precinct, so the
+    least key is the nearest site with ties to the lower precinct.
+    """
+    site_rows = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "prec", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    pending = (
+        points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .select("lat", "lon").distinct()
+        .withColumn("best", F.lit(None).cast("long"))
+    )
+    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in _BLOCK])
+    done: list[DataFrame] = []
+    for level in range(levels):
+        g = base_cell_deg * (2 ** level)
+        last = level == levels - 1 or g >= 360.0
+        here = pending.withColumn("ci", F.floor(F.col("lat") / g)).withColumn(
+            "cj", F.floor(F.col("lon") / g))
+        probes = here.select("lat", "lon", "ci", "cj", F.inline(offsets)).select(
+            "lat", "lon", (F.col("ci") + F.col("di")).alias("pi"),
+            (F.col("cj") + F.col("dj")).alias("pj"))
+        cells = site_rows.select("prec", "s_lat", "s_lon", F.floor(F.col("s_lat") / g).alias("pi"),
+                                 F.floor(F.col("s_lon") / g).alias("pj"))
+        found = (
+            probes.join(cells, ["pi", "pj"])
+            .select("lat", "lon",
+                    pack(km_units(haversine_km("lat", "lon", "s_lat", "s_lon")), F.col("prec")).alias("k"))
+            .groupBy("lat", "lon").agg(F.min("k").alias("k"))
+        )
+        merged = here.join(found, ["lat", "lon"], "left").withColumn(
+            "best", F.least(F.col("best"), F.col("k")))
+        final = F.lit(True) if last else (
+            F.col("best").isNotNull() & (unpack_units(F.col("best")) < _outside_bound_units(g)))
+        merged = merged.select("lat", "lon", "best", final.alias("final")).checkpoint()
+        done.append(merged.where("final").select("lat", "lon", F.col("best").alias("key")))
+        pending = merged.where(~F.col("final")).select("lat", "lon", "best")
+        if last or pending.limit(1).count() == 0:
+            break
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out

@@ -42,6 +42,10 @@ _DAY_OFFSET = 719_162  # days from 0001-01-01 to 1970-01-01
 _MAX_UNITS = 200_160_000
 
 
+class SiteTableTooLarge(ValueError):
+    """The site table exceeds the bound for literal sites."""
+
+
 @dataclass(frozen=True)
 class Site:
     """One station: precinct number, division name and position in degrees."""
@@ -66,7 +70,7 @@ def collect_sites(stations: DataFrame, max_sites: int = MAX_SITES) -> list[Site]
         .collect()
     )
     if len(rows) > max_sites:
-        raise ValueError(
+        raise SiteTableTooLarge(
             f"station table has more than {max_sites} rows; nearest-station search "
             "over literal sites is bounded by that size"
         )

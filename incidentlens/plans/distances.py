@@ -27,7 +27,8 @@ from incidentlens.functions.geo import (
     units_to_km,
 )
 from incidentlens.operators.joins import broadcast_if_small
-from incidentlens.operators.sites import MAX_SITES, SiteIndex, collect_sites
+from incidentlens.operators.grid_nearest import nearest_sites_grid, unpack_prec, unpack_units
+from incidentlens.operators.sites import MAX_SITES, SiteIndex, SiteTableTooLarge, collect_sites
 from incidentlens.plans import check_sql
 from incidentlens.session import new_output_dir
 from incidentlens.sources.extracts import load_incidents
@@ -129,11 +130,46 @@ def nearest_per_report(rows: DataFrame, index: SiteIndex, date_tie_break: bool =
     return best.select(*cols)
 
 
+def nearest_per_report_grid(rows: DataFrame, stations: DataFrame,
+                            date_tie_break: bool = False) -> DataFrame:
+    """``nearest_per_report`` for station tables too large to inline.
+
+    The nearest station of each distinct point comes from a grid search
+    (``operators.grid_nearest``) and is joined back to the rows by point.
+    """
+    sites = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon"))
+    keys = nearest_sites_grid(rows.select("lat", "lon"), sites)
+    joined = rows.join(keys, ["lat", "lon"])
+    if date_tie_break:
+        best = joined.groupBy("dr_no").agg(F.min(F.struct("key", "date_occ")).alias("b")).select(
+            "dr_no", F.col("b.key").alias("key"), F.col("b.date_occ").alias("date_occ"))
+    else:
+        best = joined.groupBy("dr_no").agg(F.min("key").alias("key"))
+    names = stations.groupBy("prec").agg(F.min("division").alias("division"))
+    decoded = best.select(
+        "*", unpack_prec(F.col("key")).alias("prec"), unpack_units(F.col("key")).alias("units"))
+    cols = ["dr_no", "prec", "division", "units"] + (["date_occ"] if date_tie_break else [])
+    return decoded.join(broadcast_if_small(names, MAX_SITES), "prec", "left").select(*cols)
+
+
+def nearest_for_reports(rows: DataFrame, spark: SparkSession, data_dir: str,
+                        swap_axes: bool = False, date_tie_break: bool = False) -> DataFrame:
+    """Nearest station per report: literal sites when the table is small, else a grid search."""
+    stations = read_stations(spark, data_dir)
+    try:
+        index = SiteIndex(collect_sites(stations), swap_axes)
+    except SiteTableTooLarge:
+        if swap_axes:
+            raise
+        return nearest_per_report_grid(rows, stations, date_tie_break)
+    return nearest_per_report(rows, index, date_tie_break)
+
+
 def firearm_nearest_by_year(spark: SparkSession, data_dir: str,
                             swap_axes: bool = False) -> DataFrame:
     """Mean distance from firearm incidents to their nearest station, once per report."""
     inc = armed(load_incidents(spark, data_dir), firearm=True).where(F.col("date_occ").isNotNull())
-    kept = nearest_per_report(inc, site_index(spark, data_dir, swap_axes), date_tie_break=True)
+    kept = nearest_for_reports(inc, spark, data_dir, swap_axes, date_tie_break=True)
     return mean_distance(kept, F.year("date_occ").alias("year")).orderBy("year")
 
 
@@ -141,7 +177,7 @@ def weapon_nearest_by_division(spark: SparkSession, data_dir: str,
                                swap_axes: bool = False) -> DataFrame:
     """Mean distance from armed incidents to their nearest station, per its division."""
     inc = armed(load_incidents(spark, data_dir), firearm=False)
-    kept = nearest_per_report(inc, site_index(spark, data_dir, swap_axes))
+    kept = nearest_for_reports(inc, spark, data_dir, swap_axes)
     return mean_distance(kept, "division").orderBy(F.col("incident_count").desc(), "division")
 
 
@@ -158,7 +194,7 @@ def weapon_nearest_by_division_swapped(spark: SparkSession, data_dir: str) -> Da
 def nearest_station_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each report number with a located row: nearest station and distance."""
     inc = located(load_incidents(spark, data_dir))
-    kept = nearest_per_report(inc, site_index(spark, data_dir))
+    kept = nearest_for_reports(inc, spark, data_dir)
     return kept.select("dr_no", "prec", "division", units_to_km(F.col("units")).alias("distance_km"))
 
 
@@ -245,7 +281,7 @@ def nearest_distance_percentiles_by_division(spark: SparkSession, data_dir: str)
     number of rows, and it merges map-side partial states.
     """
     inc = armed(load_incidents(spark, data_dir), firearm=False)
-    kept = nearest_per_report(inc, site_index(spark, data_dir))
+    kept = nearest_for_reports(inc, spark, data_dir)
     return (
         kept.groupBy("division")
         .agg(
@@ -267,7 +303,7 @@ def approx_distance_percentiles_by_division(spark: SparkSession, data_dir: str,
                                             accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile per division (rank error 1/accuracy)."""
     inc = armed(load_incidents(spark, data_dir), firearm=False)
-    kept = nearest_per_report(inc, site_index(spark, data_dir))
+    kept = nearest_for_reports(inc, spark, data_dir)
     q = F.percentile_approx("units", [0.5, 0.9], accuracy)
     return (
         kept.groupBy("division")

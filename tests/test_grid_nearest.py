@@ -1,0 +1,51 @@
+"""The grid search for large station tables agrees with the literal-site index."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from incidentlens.operators.grid_nearest import nearest_sites_grid, unpack_prec, unpack_units
+from incidentlens.operators.sites import Site, SiteIndex
+from incidentlens.plans.distances import nearest_per_report, nearest_per_report_grid
+
+
+def _sites(n, seed):
+    rnd = random.Random(seed)
+    return [Site(p, f"D{p}", 33.7 + rnd.random() * 0.6, -118.7 + rnd.random() * 0.6)
+            for p in range(1, n + 1)]
+
+
+def test_grid_matches_index_for_many_sites(spark):
+    sites = _sites(300, 3)
+    rnd = random.Random(11)
+    points = [(33.5 + rnd.random() * 1.0, -118.9 + rnd.random() * 1.0) for _ in range(500)]
+    points += [(0.0, -118.0), (34.0, 0.0), (sites[5].lat, sites[5].lon), (-33.9, 151.2)]
+    pts = spark.createDataFrame(points, "lat double, lon double")
+    site_df = spark.createDataFrame([(s.prec, s.lat, s.lon) for s in sites],
+                                    "prec int, lat double, lon double")
+    grid = nearest_sites_grid(pts, site_df).select(
+        "lat", "lon", unpack_units(F.col("key")).alias("units"), unpack_prec(F.col("key")).alias("prec"))
+    index = SiteIndex(sites)
+    choice = index.choice("lat", "lon")
+    direct = pts.distinct().select("lat", "lon", index.choice_units(choice).alias("units"),
+                                   index.choice_prec(choice).alias("prec"))
+    assert sorted(map(tuple, grid.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_grid_reports_match_index_reports(spark):
+    sites = _sites(40, 5)
+    stations = spark.createDataFrame(
+        [(s.lon, s.lat, s.prec, s.division, "x", s.prec) for s in sites],
+        "x double, y double, fid int, division string, location string, prec int")
+    rnd = random.Random(2)
+    import datetime as dt
+    rows = [(rnd.randrange(60), 33.6 + rnd.random() * 0.8, -118.8 + rnd.random() * 0.8,
+             dt.date(2015, 1, 1) + dt.timedelta(days=rnd.randrange(3000))) for _ in range(400)]
+    inc = spark.createDataFrame(rows, "dr_no long, lat double, lon double, date_occ date")
+    for tie in (False, True):
+        a = nearest_per_report_grid(inc, stations, date_tie_break=tie)
+        b = nearest_per_report(inc, SiteIndex(sorted(sites, key=lambda s: s.prec)), date_tie_break=tie)
+        cols = a.columns
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*cols).collect()))
