@@ -284,3 +284,40 @@ SELECT a.area, a.year, a.month, a.incident_count,
 FROM m a LEFT JOIN m b ON a.area = b.area
   AND b.year * 12 + b.month = a.year * 12 + a.month - 1
 ORDER BY 1, 2, 3"""
+
+
+def report_delay_percentiles_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of days from occurrence to report, per area.
+
+    Rows need a non-NULL area and both dates parsable. The p-th percentile of
+    n sorted delays v1..vn is the smallest vi with i >= p * n. Delays are
+    whole days, so ``percentile_disc`` keeps one counter per distinct delay
+    and its partial states merge map-side; a busy area costs no more memory
+    than a quiet one.
+    """
+    inc = load_incidents(spark, data_dir).where(
+        F.col("area").isNotNull() & F.col("date_occ").isNotNull() & F.col("date_rptd").isNotNull()
+    )
+    delays = inc.select("area", F.datediff("date_rptd", "date_occ").alias("delay"))
+    return (
+        delays.groupBy("area")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("int")
+            .alias("median_delay_days"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay)").cast("int")
+            .alias("p90_delay_days"),
+        )
+        .orderBy("area")
+    )
+
+
+REPORT_DELAY_PERCENTILES_BY_AREA_DUCKDB = f"""{_INC},
+d AS (SELECT area, CAST(date_rptd - date_occ AS INTEGER) AS delay FROM inc
+      WHERE area IS NOT NULL AND date_occ IS NOT NULL AND date_rptd IS NOT NULL),
+r AS (SELECT area, delay, row_number() OVER (PARTITION BY area ORDER BY delay) AS i,
+             count(*) OVER (PARTITION BY area) AS n FROM d)
+SELECT area, CAST(any_value(n) AS BIGINT) AS row_count,
+       CAST(min(delay) FILTER (WHERE i >= 0.5 * n) AS INTEGER) AS median_delay_days,
+       CAST(min(delay) FILTER (WHERE i >= 0.9 * n) AS INTEGER) AS p90_delay_days
+FROM r GROUP BY area ORDER BY area"""

@@ -20,6 +20,7 @@ CASES = [
     (calendar.cross_year_reports, calendar.CROSS_YEAR_REPORTS_DUCKDB),
     (calendar.status_by_year, calendar.STATUS_BY_YEAR_DUCKDB),
     (calendar.monthly_change_by_area, calendar.MONTHLY_CHANGE_BY_AREA_DUCKDB),
+    (calendar.report_delay_percentiles_by_area, calendar.REPORT_DELAY_PERCENTILES_BY_AREA_DUCKDB),
     (periods.street_day_periods, periods.STREET_DAY_PERIODS_DUCKDB),
     (periods.day_periods_by_year, periods.DAY_PERIODS_BY_YEAR_DUCKDB),
     (periods.day_periods_by_premises, periods.DAY_PERIODS_BY_PREMISES_DUCKDB),
