@@ -86,6 +86,7 @@ def test_text_and_typed_reports_agree_on_rows_they_share(spark):
 
 
 def test_extract_round_trip_keeps_odd_values(spark, scratch_dir):
+    # made-up rows for the test, with commas, quotes, padding and NULLs
     rows = [
         (1, dt.date(2015, 3, 9), dt.date(2015, 3, 1), 5, 1, "NORTH", 101, 1, 230,
          'ASSAULT, "AGGRAVATED"', "0416 1822", 42, "M", "H", 101, "STREET", 102, "GUN", "IC",
