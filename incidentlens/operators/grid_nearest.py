@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions.geo import EARTH_RADIUS_KM, haversine_km, km_units
+from incidentlens.session import shared_dir
 
 # Site precincts are packed below the distance as prec + 2^31 in 32 bits.
 _PREC_BITS = 32
@@ -63,6 +64,7 @@ def nearest_sites_grid(points: DataFrame, sites: DataFrame, base_cell_deg: float
     ``key`` packs the rounded distance in units and the precinct, so the
     least key is the nearest site with ties to the lower precinct.
     """
+    shared_dir(points.sparkSession)  # checkpoint() below needs the shared folder
     site_rows = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "prec", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
     pending = (

@@ -2,12 +2,13 @@
 
 The caller owns the SparkSession. Jobs that write tables, checkpoints or
 stream state put them under the shared folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local temporary
-folder.
+``spark.checkpoint.dir``; on a cluster nothing is written to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: writing jobs need a folder every executor sees.
+    On a cluster it must be set: writing jobs need a folder every executor
+    sees, so an unset value raises. In local mode (one machine) an unset
+    value is replaced by a fresh temporary folder, which then also serves
+    ``DataFrame.checkpoint()``.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; writing jobs need a shared folder "
-            "(set spark.checkpoint.dir or pass an explicit output path)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; writing jobs need a shared folder "
+                "(set spark.checkpoint.dir or pass an explicit output path)"
+            )
+        value = tempfile.mkdtemp(prefix="incidentlens-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
