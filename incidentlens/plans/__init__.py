@@ -1,0 +1,11 @@
+"""The reports, each a function of ``(spark, data_dir)`` returning a DataFrame.
+
+* ``calendar`` -- counts and rankings over occurrence and report dates.
+* ``periods`` -- parts of the day and hours, from typed tables or CSV lines.
+* ``demographics`` -- victim descent, ZIP income selection, reverse geocoding.
+* ``distances`` -- distances to the assigned and the nearest station.
+* ``catalog`` -- crime codes, method codes, premises, hotspots, weapon shares.
+* ``quality`` -- loading, profiling, quarantine and duplicate checks.
+* ``storage`` -- partitioned writes, CSV export and the current-state upsert.
+* ``check_sql`` -- shared pieces of the DuckDB statements the tests compare with.
+"""
