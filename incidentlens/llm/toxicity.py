@@ -27,7 +27,8 @@ GRAMS = (4, 5)
 # don't decide on a short document.
 BLANKS = 20
 DIMENSIONS = 8
-EPOCHS = 12
+# Updates of the model, in passes over the sample; small samples get more passes.
+UPDATES = 800
 BATCH = 50
 STEP = 0.3
 THRESHOLD = 0.3
@@ -111,8 +112,9 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, seed: int = 5)
     bias = np.zeros(2, np.float32)
     seen = [np.full(x.shape, 1e-8, np.float32) for x in (vectors, softmax, bias)]
     labels = np.eye(2, dtype=np.float32)[toxic]
-    for epoch in range(EPOCHS):
-        step = STEP * (1 - epoch / EPOCHS)
+    epochs = -(-UPDATES * BATCH // max(1, len(texts)))
+    for epoch in range(epochs):
+        step = STEP * (1 - epoch / epochs)
         order = rng.permutation(len(texts))
         for rows in (order[i:i + BATCH] for i in range(0, len(order), BATCH)):
             gram = np.concatenate([bags[r][0] for r in rows])
