@@ -32,6 +32,8 @@ BANDS = 30
 BINS_PER_BAND = 5
 BINS = BANDS * BINS_PER_BAND
 BORROWING = 512
+# Centres that a bucket's members are held against, one after the other.
+ROUNDS = 2
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +113,8 @@ def _proposals(members: DataFrame) -> DataFrame:
         "bucket", "node", "centre")
 
 
-def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT_ALIKE) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT_ALIKE,
+                    rounds: int = ROUNDS) -> DataFrame:
     """The group of near-copies of every document.
 
     ``documents`` has ``doc_id`` and ``text``. Returns, once per row,
@@ -133,7 +136,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     links = sketched.where("n_shingles > 0").join(classes, "set_digest").where("doc_id > node").select(
         F.col("node").alias("a"), F.col("doc_id").alias("b"))
     tried = None
-    while True:
+    for _ in range(rounds):
         proposed = materialize(_proposals(members))
         pairs = proposed.where("node != centre").select("centre", "node").distinct()
         if tried is not None:
