@@ -161,3 +161,17 @@ def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "source", "of", F.lit(0).cast("long").alias("taken"))
     return taken.unionByName(wordless).join(targets.select("of", "target"), "of").select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents that the mix takes, whole, once for each pass that takes them.
+
+    ``documents`` has ``text`` and ``source``; all columns stay. The last
+    document that a pass reaches counts if at least half of its words do.
+    Documents without words are in no mix.
+    """
+    placed = materialize(place_in_streams(documents.select(
+        F.struct("*").alias("document"), "source", source_key().alias("of"), word_count("text").alias("size"))))
+    pieces, _ = mix_sources(placed)
+    passes = pieces.groupBy("of", "start", "round").agg(F.sum("words").alias("words"))
+    return placed.where("size > 0").join(passes, ["of", "start"]).where("2 * words >= size").select("document.*")
