@@ -30,7 +30,8 @@ ANCHOR = 32
 # Text that one suffix array covers, unless a single anchor has more.
 BLOCK_BYTES = 4 << 20
 
-STRETCHES = "array<struct<anchor: bigint, digest: bigint, first: int, n: int, again: int>>"
+# A place packs a stretch's first start, number of starts, and whether its anchor recurs.
+STRETCHES = "struct<anchor: array<bigint>, digest: array<bigint>, place: array<bigint>>"
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, ...]:
@@ -59,24 +60,24 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     counts = np.diff(np.append(firsts, len(least)))
     again = [np.count_nonzero(hashes[f:f + n + LENGTH - ANCHOR] == least[f]) > 1
              for f, n in zip(firsts.tolist(), counts.tolist(), strict=True)]
-    return least[firsts].view(np.int64), firsts, counts, np.array(again)
+    return least[firsts].view(np.int64), firsts, counts, np.array(again, np.int64)
 
 
 def _stretches(texts: pa.Array) -> pa.Array:
-    columns, ends = [[], [], [], [], []], [0]
+    columns, ends = [[], [], []], [0]
     for text in texts.to_pylist():
         data = (text or "").encode()
         anchors, firsts, counts, again = stretches(data)
         digests = [xxhash.xxh3_64_intdigest(data[f:f + n + LENGTH - 1])
                    for f, n in zip(firsts.tolist(), counts.tolist(), strict=True)]
-        found = (anchors, np.array(digests, np.uint64).view(np.int64), firsts, counts, again)
+        found = (anchors, np.array(digests, np.uint64).view(np.int64), firsts << 33 | counts << 1 | again)
         for column, values in zip(columns, found, strict=True):
             column.append(values)
         ends.append(ends[-1] + len(anchors))
-    kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
-    flat = [pa.array(np.concatenate([np.zeros(0, k), *c]).astype(k)) for c, k in zip(columns, kinds, strict=True)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                    pa.StructArray.from_arrays(flat, ["anchor", "digest", "first", "n", "again"]))
+    offsets = pa.array(ends, pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *c]))) for c in columns],
+        ["anchor", "digest", "place"])
 
 
 def repeated_runs(texts: list[bytes]) -> list[list[dict]]:
@@ -151,7 +152,9 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     equal, and ``text``.
     """
     cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches")))
-    all_stretches = cut.select("row", F.inline("stretches"))
+    all_stretches = cut.select("row", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
+        "row", "anchor", "digest", F.shiftright("place", 33).cast("int").alias("first"),
+        F.shiftright("place", 1).bitwiseAND((1 << 32) - 1).cast("int").alias("n"), F.col("place").bitwiseAND(1).alias("again"))
     # One row speaks for all stretches of the same content.
     kinds = materialize(all_stretches.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "n")).alias("one"))
@@ -185,10 +188,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     let_workers_import(documents.sparkSession)
     documents = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
-    keyed = documents.select(F.struct("*").alias("document"), "text", F.xxhash64("text", F.reverse("text")).alias("row"))
-    runs = find_repeats(keyed.select("row", "text"))
+    row = F.xxhash64("text", F.reverse("text")).alias("row")
+    keyed = documents.select(F.struct("*").alias("document"), row)
+    runs = find_repeats(documents.select(row, "text"))
     return keyed.join(runs, "row", "left").select(
-        "document", F.arrow_udf(_remove, REMOVED)("text", "runs").alias("rest")).select("document.*", "rest.*")
+        "document", F.arrow_udf(_remove, REMOVED)("document.text", "runs").alias("rest")).select("document.*", "rest.*")
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
