@@ -64,11 +64,11 @@ def attach_zip(points: DataFrame, geocodes: DataFrame, zips: DataFrame | None =
     ``geocodes`` is the cleaned table (lat, lon, zip_code). With ``zips`` (a
     table with a ``zip_code`` column, possibly more columns such as a band)
     only geocode points in those ZIPs are used, and their extra columns come
-    along. Points without a match drop out; NULL coordinates never match.
+    along; rows that repeat in ``zips`` count once. Points without a match drop out; NULL coordinates never match.
     """
     lookup = geocodes
     if zips is not None:
-        lookup = geocodes.join(F.broadcast(zips), "zip_code", "inner")
+        lookup = geocodes.join(zips.distinct(), "zip_code", "inner")
     lookup = broadcast_if_small(lookup, GEOCODE_BROADCAST_ROWS)
     return points.join(lookup, ["lat", "lon"], "inner")
 

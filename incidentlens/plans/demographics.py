@@ -263,7 +263,7 @@ DESCENT_INCOME_BANDS_BY_YEAR_DUCKDB = f"""WITH inc AS ({check_sql.TYPED_EARLY_IN
 bands AS (
   (SELECT zip_code, 'high' AS band FROM known WHERE median_income IS NOT NULL
    ORDER BY median_income DESC, zip_code, community LIMIT 3)
-  UNION ALL
+  UNION
   (SELECT zip_code, 'low' AS band FROM known WHERE median_income IS NOT NULL
    ORDER BY median_income ASC, zip_code, community LIMIT 3))
 SELECT CAST(year(inc.date_rptd) AS INTEGER) AS report_year, bands.band,

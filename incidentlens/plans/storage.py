@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.plans import check_sql
-from incidentlens.session import new_output_dir
+from incidentlens.session import job_dir, new_output_dir
 from incidentlens.sources.csv_text import read_extract_csv, write_extract
 from incidentlens.sources.extracts import EARLY_EXTRACT, RECENT_EXTRACT, load_incidents
 from incidentlens.sources.sinks import write_table
@@ -31,7 +31,7 @@ def write_by_year(incidents: DataFrame, path: str) -> None:
 
 def write_incidents_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the typed table partitioned by year; report each partition's row count."""
-    path = output or new_output_dir(spark, "incidents_by_year")
+    path = output or job_dir(spark, "incidents_by_year", data_dir)
     write_by_year(load_incidents(spark, data_dir), path)
     written = spark.read.parquet(path)
     return (

@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/incidentlens/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` over ``data_dir`` under the shared folder.
+
+    Later runs over the same input find it again: a writer replaces its last
+    output, and a stream resumes from its checkpoint.
+    """
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/incidentlens/{job}/{name}"

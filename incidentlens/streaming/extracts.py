@@ -24,7 +24,7 @@ from incidentlens.functions.geo import is_located, mean_km
 from incidentlens.functions.timeofday import day_period
 from incidentlens.operators.sites import SiteIndex, collect_sites
 from incidentlens.schemas import INCIDENT_NAMES, RAW_INCIDENT_SCHEMA, TYPED_INCIDENT_SCHEMA
-from incidentlens.session import STATE_STORE_PROVIDER, new_output_dir
+from incidentlens.session import STATE_STORE_PROVIDER, job_dir
 from incidentlens.sources.extracts import type_incidents
 from incidentlens.sources.lookups import read_stations
 
@@ -42,18 +42,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def read_extract_stream(spark: SparkSession, folder: str, glob: str = EXTRACT_GLOB,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Raw extract rows from Parquet files arriving in ``folder``.
 
-    The schema is declared, so new files are never sampled; each micro-batch
-    takes at most ``files_per_batch`` new files.
+    An extract is a file whose name matches ``glob``, or a folder of part
+    files with such a name. The schema is declared, so new files are never
+    sampled. A micro-batch takes all new files, or ``files_per_batch`` at most.
     """
-    return (
-        spark.readStream.schema(RAW_INCIDENT_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(RAW_INCIDENT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -84,7 +83,7 @@ def ingest_stream(raw_stream: DataFrame, output: str, checkpoint: str,
 
 def stream_ingest_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest both extracts as a file stream into the typed table; return the table."""
-    base = output or new_output_dir(spark, "stream_ingest")
+    base = output or job_dir(spark, "stream_ingest", data_dir)
     ingest_stream(read_extract_stream(spark, data_dir), f"{base}/incidents", f"{base}/_checkpoint")
     return spark.read.schema(TYPED_INCIDENT_SCHEMA).parquet(f"{base}/incidents")
 
@@ -118,7 +117,7 @@ def street_period_keys(raw_stream: DataFrame) -> DataFrame:
 def stream_monthly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running incident counts per occurrence year and month over the extract stream."""
     use_rocksdb_state(spark)
-    base = output or new_output_dir(spark, "stream_monthly_counts")
+    base = output or job_dir(spark, "stream_monthly_counts", data_dir)
     running_counts(monthly_keys(read_extract_stream(spark, data_dir)), ["year", "month"],
                    f"{base}/counts", f"{base}/_checkpoint")
     return current_counts(spark, f"{base}/counts", ["year", "month"]).orderBy("year", "month")
@@ -128,7 +127,7 @@ def stream_street_day_periods(spark: SparkSession, data_dir: str,
                               output: str | None = None) -> DataFrame:
     """Running street incident counts by part of the day over the extract stream."""
     use_rocksdb_state(spark)
-    base = output or new_output_dir(spark, "stream_street_day_periods")
+    base = output or job_dir(spark, "stream_street_day_periods", data_dir)
     running_counts(street_period_keys(read_extract_stream(spark, data_dir)), ["day_period"],
                    f"{base}/counts", f"{base}/_checkpoint")
     return current_counts(spark, f"{base}/counts", ["day_period"]).orderBy(
@@ -171,7 +170,7 @@ def stream_weapon_nearest_by_division(spark: SparkSession, data_dir: str,
                                       output: str | None = None) -> DataFrame:
     """Running nearest-station distance per division, each report number once."""
     use_rocksdb_state(spark)
-    base = output or new_output_dir(spark, "stream_weapon_nearest")
+    base = output or job_dir(spark, "stream_weapon_nearest", data_dir)
     index = SiteIndex(collect_sites(read_stations(spark, data_dir)))
     running_nearest(read_extract_stream(spark, data_dir), index, f"{base}/choices",
                     f"{base}/_checkpoint")
@@ -192,7 +191,7 @@ def stream_drop_exact_duplicates(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
     """The extract stream with exact copies dropped; returns the rows written."""
     use_rocksdb_state(spark)
-    base = output or new_output_dir(spark, "stream_distinct_rows")
+    base = output or job_dir(spark, "stream_distinct_rows", data_dir)
     distinct_rows_stream(read_extract_stream(spark, data_dir), f"{base}/rows",
                          f"{base}/_checkpoint")
     return spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(f"{base}/rows")

@@ -7,7 +7,7 @@ import shutil
 
 from incidentlens import streaming
 from incidentlens.operators.sites import SiteIndex, collect_sites
-from incidentlens.plans import calendar, distances
+from incidentlens.plans import calendar, distances, storage
 from incidentlens.sources.extracts import load_incidents
 from incidentlens.sources.lookups import read_stations
 from incidentlens.streaming.extracts import (
@@ -72,3 +72,20 @@ def test_exact_duplicates_dropped_once(spark, sf_dir, scratch_dir):
         spark.read.parquet(os.path.join(sf_dir, "crimes_2020_on.parquet")))
     assert got.count() == raw.distinct().count()
     assert got.distinct().count() == got.count()
+
+
+def test_streams_read_extracts_kept_as_folders(spark, sf_dir, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    for name in ("crimes_2010_2019", "crimes_2020_on"):
+        spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(source, f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    streaming.ingest_stream(read_extract_stream(spark, source), out, os.path.join(scratch_dir, "ckpt"))
+    assert spark.read.parquet(out).count() == load_incidents(spark, sf_dir).count()
+
+
+def test_repeated_reports_resume_and_replace(spark, sf_dir):
+    rows = streaming.stream_drop_exact_duplicates(spark, sf_dir).count()
+    assert streaming.stream_drop_exact_duplicates(spark, sf_dir).count() == rows
+    first = [tuple(r) for r in storage.write_incidents_by_year(spark, sf_dir).collect()]
+    assert [tuple(r) for r in storage.write_incidents_by_year(spark, sf_dir).collect()] == first
