@@ -14,10 +14,12 @@ import base64
 import os
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Entries that a worker remembers, of words and of token pairs.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class _Remembered(dict):
@@ -79,29 +81,29 @@ class ByteBPE:
         ranks, shorter, can_meet = self.ranks, self.shorter, self.can_meet
         if word in ranks:
             return [ranks[word]]
-        found = [""]
+        reach, most, end = self.prefixes.longest_prefix, self.longest, len(word)
+        found, last, at, token = [], "", 0, None
         dead_ends = set()
-        at, token = 0, self._longest(word, 0)
-        while at < len(word):
-            while token and (at + len(token) in dead_ends or not can_meet[found[-1], token]):
+        while at < end:
+            if token is None:
+                ahead = word[at:at + most]
+                token = ahead[:reach(ahead)]
+                if token not in ranks:
+                    token = shorter[token]
+            while token and (at + len(token) in dead_ends or not can_meet[last, token]):
                 token = shorter[token]
             if token:
                 found.append(token)
                 at += len(token)
-                token = self._longest(word, at)
+                last, token = token, None
             else:
+                if not found:
+                    raise ValueError("the vocabulary lacks single bytes")
                 dead_ends.add(at)
                 token = found.pop()
-                if not token:
-                    raise ValueError("the vocabulary lacks single bytes")
                 at -= len(token)
-        return [ranks[token] for token in found[1:]]
-
-    def _longest(self, word: str, at: int) -> str:
-        """The longest token that starts there."""
-        ahead = word[at:at + self.longest]
-        ahead = ahead[:self.prefixes.longest_prefix(ahead)]
-        return ahead if ahead in self.ranks else self.shorter[ahead]
+                last = found[-1] if found else ""
+        return [ranks[token] for token in found]
 
     def _shorter(self, token: str) -> str:
         """The next shorter token that it starts with."""
@@ -174,14 +176,14 @@ class DocumentCodec:
 
         def encode(texts: pa.Array) -> pa.Array:
             bpe = byte_bpe(lines.value)
-            ids = [bpe.encode(text.as_py() or "") for text in texts]
+            ids = [bpe.encode(text or "") for text in texts.to_pylist()]
             flat = np.frombuffer(b"".join(ids), np.int32)
             return pa.ListArray.from_arrays(_offsets([len(x) // 4 for x in ids]), pa.array(flat))
 
         def decode(ids: pa.Array) -> pa.Array:
             bpe = byte_bpe(lines.value)
-            return pa.array([bpe.decode(x.values.to_pylist()) if x.is_valid else b"" for x in ids],
-                            pa.binary())
+            flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+            return pa.array([bpe.decode(flat[a:b].tolist()) for a, b in pairwise(ends.tolist())], pa.binary())
 
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "binary")
