@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -34,16 +35,38 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary": "true",
     "parquet.writer.version": "v2",
 }
-# Texts that go to the tokenizer at once.
-TEXTS_AT_ONCE = 64
+# Pieces of text whose ids a worker remembers.
+REMEMBERED = 800_000
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
+def piece_ids(definition: str) -> PieceIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return PieceIds(tokenizer)
+
+
+class PieceIds(dict):
+    """Ids of texts by way of their pieces between spaces.
+
+    The tokenizer drops white space and joins nothing across it, so a text's
+    ids are those of its pieces; most pieces occur again and again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit integers."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        pieces = text.split(" ")
+        if new := [piece for piece in set(pieces) if piece not in self]:
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.update((piece, array("i", x.ids).tobytes()) for piece, x in zip(new, found, strict=True))
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def token_column(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID):
@@ -52,13 +75,10 @@ def token_column(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID)
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ids = _tokenizer(definition.value), []
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            some = [x or "" for x in texts[i:i + TEXTS_AT_ONCE].to_pylist()]
-            ids += [np.array([*x.ids, end_id], np.int32)
-                    for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
+        known, end = piece_ids(definition.value), array("i", [end_id]).tobytes()
+        ids = [known.encode(text or "") + end for text in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return F.arrow_udf(encode, "array<int>")
 
