@@ -27,7 +27,7 @@ QUERY_EVERY = 20
 TABLES = 3
 PROJECTIONS = 6
 WIDTH = 1.6
-PROBES = 250
+PROBES = 400
 VECTORS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 5_000
 
