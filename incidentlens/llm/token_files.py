@@ -37,6 +37,8 @@ FILE_OPTIONS = {
 }
 # Pieces of text whose ids a worker remembers.
 REMEMBERED = 800_000
+# Marks that the tokenizer always parts from a letter or digit before them.
+END_MARKS = "!#$%&*+,-./:;=?@^~()[]{}"
 
 
 @lru_cache(maxsize=2)
@@ -51,7 +53,8 @@ class PieceIds(dict):
     """Ids of texts by way of their pieces between spaces.
 
     The tokenizer drops white space and joins nothing across it, so a text's
-    ids are those of its pieces; most pieces occur again and again.
+    ids are those of its pieces; most pieces occur again and again. A word
+    with marks at its end has the ids of the word and those of the marks.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -62,11 +65,16 @@ class PieceIds(dict):
         """The text's ids as 32-bit integers."""
         if len(self) > REMEMBERED:
             self.clear()
-        pieces = text.split(" ")
-        if new := [piece for piece in set(pieces) if piece not in self]:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.update((piece, array("i", x.ids).tobytes()) for piece, x in zip(new, found, strict=True))
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(END_MARKS)
+        if word != piece and word and word[-1].isalnum():
+            ids = self[word] + self[piece[len(word):]]
+        else:
+            ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
 
 
 def token_column(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID):
