@@ -7,7 +7,9 @@ pieces, the one with the least hash. Equal strings have equal anchors, so only
 stretches around anchors that occur twice can hold repeats. Identical
 stretches count as one. The different stretches around an anchor go to one
 task, which sorts the suffixes of many anchors' stretches in a single array
-and compares neighbours.
+and compares neighbours. Where thousands of stretches lie around one anchor,
+such as a line that most documents have, their strings are dealt out one by
+one instead and counted by hash, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -28,12 +30,24 @@ from incidentlens.llm.tables import let_workers_import, materialize, read_table
 LENGTH = 200
 ANCHOR = 32
 # Text that one suffix array covers, unless a single anchor has more.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+# Stretches around one anchor that a task may hold together.
+CROWD = 2000
 
 # A place packs a stretch's first start, number of starts, and whether its anchor recurs.
 STRETCHES = "struct<anchor: array<bigint>, digest: array<bigint>, place: array<bigint>>"
 
 
+def string_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes, from a text's packed words."""
+    count = len(words) - length + 1
+    hashes = np.zeros(count, np.uint64)
+    for i in range(0, length, 8):
+        hashes = (hashes ^ words[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    return scramble(hashes)
+
+
 def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     """Cut the starts of a text's strings into stretches of equal anchor.
 
@@ -43,13 +57,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if len(text) < LENGTH:
         return none, none, none, none
-    words = packed_words(np.frombuffer(text, np.uint8), 0)
-    pieces = len(text) - ANCHOR + 1
-    hashes = np.zeros(pieces, np.uint64)
-    for i in range(0, ANCHOR, 8):
-        hashes = (hashes ^ words[i:i + pieces]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-    hashes = scramble(hashes)
+    hashes = string_hashes(packed_words(np.frombuffer(text, np.uint8), 0), ANCHOR)
     # Least hash over all pieces of a string, by doubling the reach.
     reach, wanted, least = 1, LENGTH - ANCHOR + 1, hashes
     while reach < wanted:
@@ -125,6 +133,20 @@ def _cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
+def _strings(texts: pa.Array) -> pa.Array:
+    return pa.array([string_hashes(packed_words(np.frombuffer(text, np.uint8), 0), LENGTH).view(np.int64)
+                     for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+
+def _repeats_in_crowds(pieces: DataFrame) -> DataFrame:
+    """Runs of repeated strings in each stretch (``digest``, ``text``), by counting every string."""
+    strings = materialize(pieces.select("digest", F.arrow_udf(_strings, "array<bigint>")("text").alias("strings"))).select(
+        "digest", F.posexplode("strings").alias("first", "string"))
+    repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return strings.join(repeated, "string").groupBy("digest").agg(
+        F.collect_list(F.struct("first", F.lit(1).alias("n"))).alias("runs"))
+
+
 REMOVED = "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>"
 
 
@@ -145,11 +167,12 @@ def _remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def find_repeats(texts: DataFrame) -> DataFrame:
+def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``runs`` of starts of repeated strings for each ``row`` that has any.
 
     ``texts`` has ``row``, a number that rows share only if their texts are
-    equal, and ``text``.
+    equal, and ``text``. Anchors met more than ``crowd`` times have their
+    strings counted instead of sorted.
     """
     cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches")))
     all_stretches = cut.select("row", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
@@ -162,13 +185,21 @@ def find_repeats(texts: DataFrame) -> DataFrame:
               .where("met > 1 OR again = 1"), "anchor"))
     alone = kinds.where("copies = met AND copies > 1")
     mixed = kinds.where("copies < met OR copies = 1")
-    wanted = mixed.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.n", "anchor", "digest")).alias("wanted"))
-    pieces = F.arrow_udf(_cut, "array<binary>")("text", F.transform("wanted", lambda x: F.struct(x["first"].alias("first"), x["n"].alias("n"))))
-    found = (texts.join(wanted, "row").dropDuplicates(["row"]).select("wanted", pieces.alias("pieces"))
-             .select(F.inline(F.arrays_zip("wanted", "pieces")))
-             .select("wanted.anchor", "wanted.digest", F.col("pieces").alias("text"))
-             .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_sort_blocks, "digest bigint, runs array<struct<first: int, n: int>>"))
+    wanted = mixed.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.n", "anchor", "digest", (F.col("met") > crowd).alias("crowded"))).alias("wanted"))
+    holders = texts.join(wanted, "row").dropDuplicates(["row"])
+
+    def pieces(crowded: bool) -> DataFrame:
+        chosen = holders.select("text", F.filter("wanted", lambda x: x["crowded"] == crowded).alias("wanted")).where(
+            F.size("wanted") > 0)
+        places = F.transform("wanted", lambda x: F.struct(x["first"].alias("first"), x["n"].alias("n")))
+        return (chosen.select("wanted", F.arrow_udf(_cut, "array<binary>")("text", places).alias("pieces"))
+                .select(F.inline(F.arrays_zip("wanted", "pieces")))
+                .select("wanted.anchor", "wanted.digest", F.col("pieces").alias("text")))
+
+    found = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _sort_blocks, "digest bigint, runs array<struct<first: int, n: int>>")
+    if not mixed.where(F.col("met") > crowd).isEmpty():
+        found = found.unionByName(_repeats_in_crowds(pieces(True)))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("one.n").alias("n")))
     repeats = found.join(mixed.where("copies > 1").select("digest"), "digest", "left_anti").where(F.size("runs") > 0).unionByName(
         alone.unionByName(mixed.where("copies > 1")).select("digest", whole.alias("runs")))
@@ -177,7 +208,7 @@ def find_repeats(texts: DataFrame) -> DataFrame:
         .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Remove each byte that lies in a 200-byte string which also starts elsewhere.
 
     Every copy goes, in the same document or another; strings may overlap, and
@@ -190,7 +221,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
     row = F.xxhash64("text", F.reverse("text")).alias("row")
     keyed = documents.select(F.struct("*").alias("document"), row)
-    runs = find_repeats(documents.select(row, "text"))
+    runs = find_repeats(documents.select(row, "text"), crowd)
     return keyed.join(runs, "row", "left").select(
         "document", F.arrow_udf(_remove, REMOVED)("document.text", "runs").alias("rest")).select("document.*", "rest.*")
 

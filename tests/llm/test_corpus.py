@@ -50,9 +50,10 @@ def test_suffixes_come_in_order():
         assert order.tolist() == sorted(range(300), key=lambda i: data[i:])
 
 
-def test_repeats_are_removed_everywhere(documents):
+@pytest.mark.parametrize("crowd", [repeated_text.CROWD, 0])
+def test_repeats_are_removed_everywhere(documents, crowd):
     n = repeated_text.LENGTH
-    rows = repeated_text.remove_repeats(documents).collect()
+    rows = repeated_text.remove_repeats(documents, crowd).collect()
     data = [(r.text or "").encode() for r in rows]
     seen = Counter(d[i:i + n] for d in data for i in range(len(d) - n + 1))
     for row, text in zip(rows, data, strict=True):
