@@ -31,8 +31,8 @@ LENGTH = 200
 ANCHOR = 32
 # Text that one suffix array covers, unless a single anchor has more.
 BLOCK_BYTES = 2 << 20
-# Stretches around one anchor that a task may hold together.
-CROWD = 2000
+# Stretches around one anchor that a task may hold together: as many as fill a block.
+CROWD = BLOCK_BYTES // (2 * LENGTH - ANCHOR)
 
 # A place packs a stretch's first start, number of starts, and whether its anchor recurs.
 STRETCHES = "struct<anchor: array<bigint>, digest: array<bigint>, place: array<bigint>>"
