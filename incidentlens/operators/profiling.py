@@ -1,9 +1,8 @@
 """Table profiling and data-quality operators.
 
 Checks that compare whole rows (exact copies, distinct rows per report)
-first aggregate identical rows with a hash aggregate keyed by every column,
-which combines copies map-side, and then summarise the much smaller result;
-no step gathers the rows of one report number or one source in one task.
+first count rows by report number, and compare whole rows only for numbers
+that occur more than once; no step gathers the rows of one report number or one source in one task.
 """
 
 from __future__ import annotations
@@ -83,10 +82,17 @@ def identical_rows(raw: DataFrame, columns: list[str] | None = None,
     return raw.groupBy(*columns).agg(*aggs)
 
 
+def repeated_rows(raw: DataFrame, keys: DataFrame) -> DataFrame:
+    """Whole rows whose report number is in ``keys``; NULL equals NULL."""
+    numbers = broadcast_if_small(keys.select(F.col("dr_no").alias("_repeated")))
+    return raw.join(numbers, F.col("dr_no").eqNullSafe(F.col("_repeated")), "left_semi")
+
+
 def duplicate_reports(raw_with_source: DataFrame, early: str, recent: str) -> DataFrame:
     """Report numbers on two or more rows: total rows, distinct rows, both extracts."""
+    numbers = raw_with_source.groupBy("dr_no").count().where("count >= 2")
     rows = identical_rows(
-        raw_with_source,
+        repeated_rows(raw_with_source, numbers),
         extra={
             "in_early": F.max((F.col("source") == early).cast("int")),
             "in_recent": F.max((F.col("source") == recent).cast("int")),
@@ -99,7 +105,6 @@ def duplicate_reports(raw_with_source: DataFrame, early: str, recent: str) -> Da
             F.count(F.lit(1)).alias("distinct_rows"),
             ((F.max("in_early") == 1) & (F.max("in_recent") == 1)).alias("in_both_extracts"),
         )
-        .where(F.col("row_count") >= 2)
         .orderBy(F.col("row_count").desc(), "dr_no")
     )
 
@@ -107,21 +112,25 @@ def duplicate_reports(raw_with_source: DataFrame, early: str, recent: str) -> Da
 def quality_summary(raw_with_source: DataFrame) -> DataFrame:
     """Per source: rows, distinct reports, exact copies and unusable values."""
     flags = reason_flags()
-    rows = identical_rows(raw_with_source, INCIDENT_NAMES + ["source"])
-    n = F.col("n")
+    reports = raw_with_source.groupBy("source", "dr_no").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(flags["bad_date_occ"] | flags["bad_date_rptd"]).alias("bad_dates"),
+        F.count_if(flags["bad_time"]).alias("bad_times"),
+        F.count_if(flags["unlocated"]).alias("unlocated"),
+    )
+    copies = (
+        identical_rows(repeated_rows(raw_with_source, reports.where("n >= 2").select("dr_no").distinct()),
+                       INCIDENT_NAMES + ["source"])
+        .groupBy(F.col("source").alias("_source")).agg(F.sum(F.col("n") - 1).alias("copies"))
+    )
+    totals = reports.groupBy("source").agg(
+        F.sum("n").alias("row_count"), F.count("dr_no").alias("distinct_reports"),
+        *(F.sum(c).alias(c) for c in ("bad_dates", "bad_times", "unlocated")))
     return (
-        rows.groupBy("source")
-        .agg(
-            F.sum(n).alias("row_count"),
-            F.count_distinct("dr_no").alias("distinct_reports"),
-            F.count(F.lit(1)).alias("_distinct_rows"),
-            F.sum(F.when(flags["bad_date_occ"] | flags["bad_date_rptd"], n).otherwise(0)).alias("bad_dates"),
-            F.sum(F.when(flags["bad_time"], n).otherwise(0)).alias("bad_times"),
-            F.sum(F.when(flags["unlocated"], n).otherwise(0)).alias("unlocated"),
-        )
+        totals.join(copies, F.col("source") == F.col("_source"), "left")
         .select(
             "source", "row_count", "distinct_reports",
-            (F.col("row_count") - F.col("_distinct_rows")).alias("exact_copies"),
+            F.coalesce("copies", F.lit(0)).alias("exact_copies"),
             "bad_dates", "bad_times", "unlocated",
         )
         .orderBy("source")

@@ -6,7 +6,7 @@ station inside one projection: the station coordinates are literals, so the
 per-station terms constant-fold and the whole computation runs in
 whole-stage generated code with no join and no shuffle.
 
-The nearest station is encoded as one long, ``units * n_sites + index``
+The nearest station is encoded as one long, the distance above an ``index``
 where ``index`` orders the stations by precinct. Ordering by that long is
 ordering by (rounded distance, precinct), so "least distance, ties to the
 lower precinct" is a plain ``min``, which Spark aggregates with a hash
@@ -87,13 +87,10 @@ class SiteIndex:
         self.sites = sites
         self.swap_axes = swap_axes
         self.n = len(sites)
+        self.bits = (self.n - 1).bit_length()
 
     # -- per-site distances -------------------------------------------------
 
-    def units_to(self, site: Site, lat: Column, lon: Column) -> Column:
-        """Rounded distance in units from (lat, lon) to one site."""
-        return km_units(haversine_km(lat, lon, F.lit(site.lat), F.lit(site.lon), self.swap_axes))
-
     def _sites_literal(self) -> Column:
         return F.array(*[
             F.struct(F.lit(s.lat).alias("lat"), F.lit(s.lon).alias("lon")) for s in self.sites
@@ -105,30 +102,29 @@ class SiteIndex:
         return km_units_sql(km)
 
     def choice(self, lat: str = "lat", lon: str = "lon") -> Column:
-        """Nearest site as the long ``units * n + index``; NULL without a position.
+        """Nearest site as a long, units above the site's index; NULL without a position.
 
         ``lat`` and ``lon`` name columns. Up to ``MAX_UNROLLED_SITES`` the
         per-site terms are written out as one SQL expression (built as text,
         parsed once by the JVM); beyond it they run over an array literal.
         """
         if self.n <= MAX_UNROLLED_SITES:
-            terms = [f"{self.units_sql(s, f'`{lat}`', f'`{lon}`')} * {self.n}L + {i}L"
+            terms = [f"{self.units_sql(s, f'`{lat}`', f'`{lon}`')} << {self.bits} | {i}L"
                      for i, s in enumerate(self.sites)]
             return F.expr(terms[0] if self.n == 1 else f"LEAST({', '.join(terms)})")
-        n = F.lit(self.n).cast("long")
         lat, lon = F.col(lat), F.col(lon)
         keyed = F.transform(
             self._sites_literal(),
-            lambda s, i: km_units(haversine_km(lat, lon, s["lat"], s["lon"], self.swap_axes)) * n + i,
+            lambda s, i: km_units(haversine_km(lat, lon, s["lat"], s["lon"], self.swap_axes)) * (1 << self.bits) + i,
         )
         return F.array_min(keyed)
 
     def choice_units(self, choice: Column) -> Column:
         """Rounded distance in units of an encoded choice."""
-        return F.call_function("div", choice, F.lit(self.n).cast("long"))
+        return F.shiftright(choice, self.bits)
 
     def choice_index(self, choice: Column) -> Column:
-        return F.pmod(choice, F.lit(self.n).cast("long")).cast("int")
+        return choice.bitwiseAND(F.lit((1 << self.bits) - 1)).cast("int")
 
     def choice_prec(self, choice: Column) -> Column:
         """Precinct of the site of an encoded choice."""
@@ -144,7 +140,7 @@ class SiteIndex:
 
     def dated_choice(self, choice: Column, date: Column) -> Column:
         """Pack a date below an encoded choice: ordering is (choice, date)."""
-        if _MAX_UNITS * self.n >= (1 << (62 - _DATE_BITS)):
+        if _MAX_UNITS << self.bits >= (1 << (62 - _DATE_BITS)):
             raise ValueError("too many sites to pack a date tie-break")
         days = F.unix_date(date).cast("long") + F.lit(_DAY_OFFSET)
         return F.shiftleft(choice, _DATE_BITS) + days
@@ -168,20 +164,28 @@ class SiteIndex:
         NULL when no site has that precinct (or the key is NULL); with a
         repeated precinct the nearer of its sites.
         """
-        terms = [
-            f"CASE WHEN `{key}` = {s.prec} THEN {self.units_sql(s, f'`{lat}`', f'`{lon}`')} END"
-            for s in self.sites
-        ]
-        return F.expr(terms[0] if self.n == 1 else f"LEAST({', '.join(terms)})")
-
-    def pairs(self, lat: str = "lat", lon: str = "lon") -> Column:
-        """Array of (prec, division, units) for every site, for ``inline``."""
-        lat_c, lon_c = F.col(lat), F.col(lon)
-        return F.array(*[
-            F.struct(
-                F.lit(s.prec).alias("prec"),
-                F.lit(s.division).cast("string").alias("division"),
-                self.units_to(s, lat_c, lon_c).alias("units"),
-            )
+        layers: list[dict[int, Site]] = []
+        for site in self.sites:
+            layer = next((held for held in layers if site.prec not in held), None)
+            if layer is None:
+                layers.append(layer := {})
+            layer[site.prec] = site
+
+        def position(layer: dict[int, Site], axis: str) -> Column:
+            cases = " ".join(f"WHEN {p} THEN {sql_double(getattr(s, axis))}" for p, s in layer.items())
+            return F.expr(f"CASE `{key}` {cases} END")
+
+        units = [km_units(haversine_km(lat, lon, position(x, "lat"), position(x, "lon"), self.swap_axes))
+                 for x in layers]
+        return units[0] if len(units) == 1 else F.least(*units)
+
+    def pairs(self, rows: DataFrame, *columns: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Each row's ``columns`` beside every site: ``prec``, ``division`` and ``units``."""
+        sites = F.array(*[
+            F.struct(F.lit(s.prec).alias("prec"), F.lit(s.division).cast("string").alias("division"),
+                     F.lit(s.lat).alias("_site_lat"), F.lit(s.lon).alias("_site_lon"))
             for s in self.sites
         ])
+        beside = rows.select(*columns, F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), F.inline(sites))
+        km = haversine_km("_lat", "_lon", "_site_lat", "_site_lon", self.swap_axes)
+        return beside.select(*columns, "prec", "division", km_units(km).alias("units"))

@@ -224,13 +224,12 @@ def incident_station_distances(spark: SparkSession, data_dir: str,
 def incident_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located incident row paired with every station, with their distance.
 
-    The pairs are generated from a per-row array over the (bounded) station
-    list, so no join is planned; output grows as rows times stations, which
+    The pairs are generated from an array of the (bounded) station list, so no join is planned; output grows as rows times stations, which
     is what this report asks for.
     """
     index = site_index(spark, data_dir)
     inc = located(load_incidents(spark, data_dir)).select("dr_no", "lat", "lon")
-    pairs = inc.select("dr_no", F.inline(index.pairs("lat", "lon")))
+    pairs = index.pairs(inc, "dr_no")
     return pairs.select("dr_no", "prec", units_to_km(F.col("units")).alias("distance_km"))
 
 

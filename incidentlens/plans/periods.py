@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from incidentlens.functions.parsing import whole_number
 from incidentlens.functions.timeofday import day_period, hour_of_day
 from incidentlens.plans import check_sql
-from incidentlens.sources.csv_text import line_fields
-from incidentlens.sources.extracts import load_incidents, table_path
+from incidentlens.sources.csv_text import line_fields, read_lines
+from incidentlens.sources.extracts import EXTRACTS, load_incidents, table_format, table_path
 
 STREET = "STREET"
 CSV_LINES = "crime_csv_lines"
@@ -92,7 +92,12 @@ def street_day_periods_from_lines(lines: DataFrame, default: str | None = None)
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw CSV lines of both extracts as one table of (path, value)."""
+    """The raw CSV lines of both extracts as one table of (path, value).
+
+    Where the folder has no such table but the CSV extracts, their lines are read.
+    """
+    if table_format(spark, data_dir, EXTRACTS[0]) == "csv":
+        return read_lines(spark, [table_path(data_dir, name, "csv") for name in EXTRACTS])
     return spark.read.parquet(table_path(data_dir, CSV_LINES))
 
 

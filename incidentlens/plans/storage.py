@@ -24,9 +24,11 @@ def write_by_year(incidents: DataFrame, path: str) -> None:
     """Write typed incidents partitioned by occurrence year (NULL has its own folder).
 
     ``overwrite`` replaces the folder, so a rerun never adds to old data.
-    No shuffle precedes the write: each task writes only the years it holds.
+    Rows are gathered by year first, and a large year is split over several
+    tasks, so files are few and of like size.
     """
-    write_table(incidents.withColumn("year", F.year("date_occ")), path, partition_by=["year"])
+    by_year = incidents.withColumn("year", F.year("date_occ")).hint("rebalance", F.col("year"))
+    write_table(by_year, path, partition_by=["year"])
 
 
 def write_incidents_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

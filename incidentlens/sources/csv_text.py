@@ -36,6 +36,9 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
 }
 
 
+ROWS_PER_FILE = 500_000
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text lines of several files as one table of (path, value)."""
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -101,8 +104,11 @@ def to_extract_text(typed: DataFrame) -> DataFrame:
 
 
 def write_extract(typed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed incidents as a CSV extract with the original header line."""
-    to_extract_text(typed).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write typed incidents as a CSV extract with the original header line.
+
+    Files with line breaks in fields are read whole, so their size is bounded.
+    """
+    to_extract_text(typed).write.option("maxRecordsPerFile", ROWS_PER_FILE).mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,15 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``csv`` where the folder holds table ``name`` only as CSV, else ``parquet``."""
+    def exists(fmt: str) -> bool:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name, fmt))
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+    return "csv" if not exists("parquet") and exists("csv") else "parquet"
+
+
 def read_extract(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """One raw extract, read with the declared schema of its format.
 
@@ -64,6 +73,9 @@ CSV_READ_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Quoted fields may hold line breaks. Such a file isn't split, so a large
+    # extract should come as a folder of several files.
+    "multiLine": "true",
 }
 
 
@@ -101,11 +113,15 @@ def append_extracts(frames: list[DataFrame]) -> DataFrame:
 
 
 def raw_incidents(spark: SparkSession, data_dir: str, extracts=EXTRACTS,
-                  with_source: bool = False, fmt: str = "parquet") -> DataFrame:
-    """Both raw extracts appended; optionally with a ``source`` name column."""
+                  with_source: bool = False, fmt: str | None = None) -> DataFrame:
+    """Both raw extracts appended; optionally with a ``source`` name column.
+
+    Without ``fmt``, each is read in the format that the folder holds.
+    """
     frames = []
     for name in extracts:
-        df = read_extract(spark, table_path(data_dir, name, fmt), fmt)
+        held = fmt or table_format(spark, data_dir, name)
+        df = read_extract(spark, table_path(data_dir, name, held), held)
         if with_source:
             df = df.withColumn("source", F.lit(name))
         frames.append(df)
@@ -113,6 +129,6 @@ def raw_incidents(spark: SparkSession, data_dir: str, extracts=EXTRACTS,
 
 
 def load_incidents(spark: SparkSession, data_dir: str, extracts=EXTRACTS,
-                   with_source: bool = False, fmt: str = "parquet") -> DataFrame:
+                   with_source: bool = False, fmt: str | None = None) -> DataFrame:
     """The typed incident table: both extracts typed and appended."""
     return type_incidents(raw_incidents(spark, data_dir, extracts, with_source, fmt))

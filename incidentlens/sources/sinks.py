@@ -17,9 +17,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a finished report in full: CSV with a header, or Parquet.
 
-    Reports are small aggregates; they keep their row order in one file.
+    Sorted reports keep their row order along the part files, which are
+    written in parallel.
     """
-    writer = df.coalesce(1).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(header="true", escape='"').csv(path)
     elif fmt == "parquet":

@@ -108,7 +108,7 @@ def test_pairs_cover_every_station(spark):
     index = SiteIndex(collect_sites(st))
     inc = spark.createDataFrame([(1, 1, 34.05, -118.25, None), (1, 1, 34.05, -118.25, None)],
                                 INCIDENT_DDL)
-    pairs = inc.select("dr_no", F.inline(index.pairs()))
+    pairs = index.pairs(inc, "dr_no")
     assert pairs.count() == 6
     assert pairs.where(F.col("units") < 0).count() == 0
 
