@@ -31,7 +31,7 @@ LENGTH = 200
 ANCHOR = 32
 # Text that one suffix array covers, unless a single anchor has more.
 BLOCK_BYTES = 2 << 20
-# Stretches around one anchor that a task may hold together: as many as fill a block.
+# Different stretches around one anchor that a task may hold together: as many as fill a block.
 CROWD = BLOCK_BYTES // (2 * LENGTH - ANCHOR)
 
 # A place packs a stretch's first start, number of starts, and whether its anchor recurs.
@@ -171,8 +171,8 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``runs`` of starts of repeated strings for each ``row`` that has any.
 
     ``texts`` has ``row``, a number that rows share only if their texts are
-    equal, and ``text``. Anchors met more than ``crowd`` times have their
-    strings counted instead of sorted.
+    equal, and ``text``. Anchors with more than ``crowd`` different
+    stretches have their strings counted instead of sorted.
     """
     cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches")))
     all_stretches = cut.select("row", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
@@ -185,7 +185,11 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
               .where("met > 1 OR again = 1"), "anchor"))
     alone = kinds.where("copies = met AND copies > 1")
     mixed = kinds.where("copies < met OR copies = 1")
-    wanted = mixed.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.n", "anchor", "digest", (F.col("met") > crowd).alias("crowded"))).alias("wanted"))
+    crowds = materialize(mixed.groupBy("anchor").count().where(F.col("count") > crowd).select(
+        "anchor", F.lit(True).alias("crowded")))
+    crowded = not crowds.isEmpty()
+    marked = mixed.join(crowds, "anchor", "left") if crowded else mixed.withColumn("crowded", F.lit(False))
+    wanted = marked.groupBy("one.row").agg(F.collect_list(F.struct("one.first", "one.n", "anchor", "digest", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
     holders = texts.join(wanted, "row").dropDuplicates(["row"])
 
     def pieces(crowded: bool) -> DataFrame:
@@ -198,7 +202,7 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     found = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_blocks, "digest bigint, runs array<struct<first: int, n: int>>")
-    if not mixed.where(F.col("met") > crowd).isEmpty():
+    if crowded:
         found = found.unionByName(_repeats_in_crowds(pieces(True)))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("one.n").alias("n")))
     repeats = found.join(mixed.where("copies > 1").select("digest"), "digest", "left_anti").where(F.size("runs") > 0).unionByName(
