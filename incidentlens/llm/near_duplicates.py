@@ -8,8 +8,9 @@ that agree on a band of bins share a bucket.
 In a bucket, every document is proposed as a copy of one: the member that
 shares most buckets with others, as an original does among its edited copies.
 So candidates grow with the number of documents and not with its square.
-Documents that their bucket's centre turns down get a new centre from among
-themselves, until none are left. Proposals are confirmed on full shingle sets.
+Documents that their bucket's centre turns down get new centres from among
+themselves, until none are left, and are held against the centre's copies
+where they can resemble one. Full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.centres import compare, copies_beside_centres, hold_against_centres
 from incidentlens.llm.components import components
-from incidentlens.llm.shingles import overlap, scramble, shingle_set
+from incidentlens.llm.shingles import scramble, shingle_set
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
 
 WORDS = 5
@@ -32,8 +34,6 @@ BANDS = 30
 BINS_PER_BAND = 5
 BINS = BANDS * BINS_PER_BAND
 BORROWING = 512
-# Centres that a bucket's members are held against, one after the other.
-ROUNDS = 2
 
 
 @lru_cache(maxsize=1)
@@ -82,39 +82,22 @@ def _sketch(words: int):
     return F.arrow_udf(sketch, SKETCH)
 
 
-def _sets(words: int):
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text, words).tobytes() for text in texts.to_pylist()], pa.binary())
-
-    return F.arrow_udf(sets, "binary")
-
-
-def _alike(percent: int):
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
-            shared = overlap(x, y)
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
-
-    return F.arrow_udf(alike, "boolean")
-
-
-def _proposals(members: DataFrame) -> DataFrame:
-    """Each bucket's members with their centre; buckets of one are left out."""
+def _weighed(members: DataFrame) -> DataFrame:
+    """Members with the ``weight`` of their node: how many others it meets in all its buckets."""
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = materialize(members.join(crowds, "bucket"))
-    weight = crowded.groupBy("node").agg(F.sum("crowd").alias("weight"))
-    weighed = crowded.join(weight, "node")
-    centres = weighed.groupBy("bucket").agg(
-        F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("centre"))
-    return crowded.join(centres.select("bucket", (-F.col("centre.node")).alias("centre")), "bucket").select(
-        "bucket", "node", "centre")
+    return crowded.drop("crowd").join(crowded.groupBy("node").agg(F.sum("crowd").alias("weight")), "node")
+
 
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of ``centre`` and ``node`` that are in different components."""
+    of_centre = found.select(F.col("node").alias("centre"), F.col("component").alias("_a"))
+    of_node = found.select("node", F.col("component").alias("_b"))
+    return pairs.join(of_centre, "centre", "left").join(of_node, "node", "left").where(
+        F.coalesce("_a", "centre") != F.coalesce("_b", "node")).drop("_a", "_b")
 
-def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT_ALIKE,
-                    rounds: int = ROUNDS) -> DataFrame:
+
+def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT_ALIKE) -> DataFrame:
     """The group of near-copies of every document.
 
     ``documents`` has ``doc_id`` and ``text``. Returns, once per row,
@@ -135,33 +118,22 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     members = classes.select("node", F.explode("buckets").alias("bucket"))
     links = sketched.where("n_shingles > 0").join(classes, "set_digest").where("doc_id > node").select(
         F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    tried = None
-    for _ in range(rounds):
-        proposed = materialize(_proposals(members))
-        pairs = proposed.where("node != centre").select("centre", "node").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried.select("centre", "node"), ["centre", "node"], "left_anti")
-        pairs = materialize(pairs)
-        if pairs.isEmpty():
-            break
-        judged = materialize(_judge(pairs, texts, words, percent))
-        links = links.unionByName(judged.where("alike").select(F.col("centre").alias("a"), F.col("node").alias("b")))
-        tried = judged if tried is None else tried.unionByName(judged)
-        refused = tried.where("NOT alike").select("centre", "node")
-        members = proposed.join(refused, ["centre", "node"], "left_semi").select("node", "bucket")
-    found = components(links)
-    return sketched.join(found, sketched.doc_id == found.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    least = percent / 100
 
+    def judge(pairs: DataFrame) -> DataFrame:
+        return compare(pairs, texts, words)
 
-def _judge(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Whether the pairs are alike, by the full sets of the documents in them."""
-    named = pairs.select(F.explode(F.array("centre", "node")).alias("doc_id")).distinct()
-    sets = materialize(texts.join(named, "doc_id").dropDuplicates(["doc_id"]).select(
-        "doc_id", _sets(words)("text").alias("set")))
-    return (pairs.join(sets.select(F.col("doc_id").alias("centre"), F.col("set").alias("a")), "centre")
-            .join(sets.select(F.col("doc_id").alias("node"), F.col("set").alias("b")), "node")
-            .select("centre", "node", _alike(percent)("a", "b").alias("alike")))
+    def alike(judged: DataFrame) -> DataFrame:
+        return judged.where(F.col("jaccard") >= least).select(F.col("centre").alias("a"), F.col("node").alias("b"))
+
+    tried = hold_against_centres(_weighed(members), least, judge)
+    found = components(links.unionByName(alike(tried)))
+    refused = _apart(tried.where(F.col("jaccard") < least), found)
+    rest = materialize(alike(copies_beside_centres(tried, refused, texts, words, least)))
+    if not rest.isEmpty():
+        found = components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(rest))
+    return sketched.join(found, sketched.doc_id == found.node, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,27 @@ def test_near_copies_form_groups(documents):
     assert groups == {i: 0 if i in (1, 2) else i for i in groups}
 
 
+def test_near_copies_are_found_in_crowded_buckets(spark):
+    # Made-up texts: families that share most words, each with an edited copy and an edited copy of that.
+    def text(family: int, edits: int) -> str:
+        words = [f"common{i}" for i in range(340)] + [f"own{family}x{i}" for i in range(60)]
+        return " ".join(f"edit{family}x{i}" if i < edits else w for i, w in enumerate(words))
+
+    rows = [(10 * family + i, text(family, edits)) for family in range(150) for i, edits in enumerate((0, 36, 72))]
+    columns, held = {}, np.zeros((len(rows), 40_000), np.float32)
+    for row, (_, words) in zip(held, rows, strict=True):
+        row[[columns.setdefault(s, len(columns)) for s in zip(*(words.split()[k:] for k in range(5)), strict=False)]] = 1
+    shared, sizes = held @ held.T, held.sum(1)
+    alike = shared >= 0.8 * (sizes[:, None] + sizes - shared)
+    least = np.arange(len(rows))
+    for _ in range(3):
+        least = np.array([least[a].min() for a in alike])
+    right = {i: rows[at][0] for (i, _), at in zip(rows, least, strict=True)}
+    assert len(set(right.values())) == 150
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()} == right
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 9)] + [(20, i) for i in range(21, 25)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
