@@ -16,14 +16,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.shingles import overlap, shingle_set
+from incidentlens.llm.centres import compare, copies_beside_centres, hold_against_centres
+from incidentlens.llm.shingles import shingle_set
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
 
 WORDS = 5
 LEAST_JACCARD = 0.8
 HASHES = 63
-# Bytes of a band: three values of 16 bits.
-BAND_BYTES = 6
+# Values of a band. Each value is in two bands, with different others.
+BAND = 4
 SHINGLES_AT_ONCE = 8192
 ROWS_PER_STRETCH = 4000
 MOST_STRETCHES = 10_000
@@ -55,15 +56,6 @@ def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(1), pa.float64())
 
 
-def _jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
-    out = []
-    for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
-        x, y = shingle_set(x, WORDS), shingle_set(y, WORDS)
-        shared = overlap(x, y)
-        out.append(shared / max(1, len(x) + len(y) - shared))
-    return pa.array(out, pa.float64())
-
-
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of a whole text; NULL counts as empty."""
     return F.arrow_udf(_fingerprint, "binary")(text)
@@ -74,31 +66,37 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.arrow_udf(_likeness, "double")(a, b)
 
 
+def _bands(prints: str) -> Column:
+    """Bands of neighbouring values, and of values that lie far apart."""
+    count = HASHES // BAND
+    places = [range(BAND * i, BAND * i + BAND) for i in range(count)] + [range(i, BAND * count, count) for i in range(count)]
+    return F.array(*(F.concat(*(F.substring(prints, 2 * i + 1, 2) for i in band)) for band in places))
+
+
 def matching_documents(documents: DataFrame, least: float = LEAST_JACCARD) -> DataFrame:
     """Documents beside an earlier one that they nearly copy: ``doc_id``, ``match_id``, ``jaccard``.
 
     Documents of equal fingerprint form a class, known by its least id; bands
-    of the fingerprint put classes into buckets, and each is held against the
-    least of its bucket, so that pairs grow with the documents. The Jaccard
-    similarity of the full shingle sets decides. Documents without words or
-    id match none.
+    of the fingerprint put classes into buckets. Each is held against the
+    least of its bucket; those that it turns down are held against others,
+    until each has a match or none in its buckets. The Jaccard similarity of
+    the full shingle sets decides. Documents without words or id match none.
     """
     let_workers_import(documents.sparkSession)
-    printed = materialize(documents.where("doc_id IS NOT NULL").select("doc_id", fingerprint("text").alias("print")))
-    classes = printed.groupBy("print").agg(F.min("doc_id").alias("class_id"))
-    starts = F.sequence(F.lit(1), F.lit(2 * HASHES - BAND_BYTES + 1), F.lit(BAND_BYTES))
-    banded = materialize(classes.select("class_id", F.posexplode(
-        F.transform(starts, lambda i: F.substring("print", i, F.lit(BAND_BYTES)))).alias("band", "part")))
-    least_of = banded.groupBy("band", "part").agg(F.min("class_id").alias("match_id"))
-    pairs = banded.join(least_of, ["band", "part"]).where("match_id < class_id").select(
-        F.col("class_id").alias("doc_id"), "match_id")
-    copies = printed.join(classes, "print").where("doc_id > class_id").select(
-        "doc_id", F.col("class_id").alias("match_id"))
-    texts = documents.select("doc_id", "text").dropDuplicates(["doc_id"])
-    return (pairs.unionByName(copies).distinct().join(texts.withColumnRenamed("text", "a"), "doc_id")
-            .join(texts.select(F.col("doc_id").alias("match_id"), F.col("text").alias("b")), "match_id")
-            .select("doc_id", "match_id", F.arrow_udf(_jaccard, "double")("a", "b").alias("jaccard"))
-            .where(F.col("jaccard") >= least))
+    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    wordless = F.lit(bytearray(signature(np.zeros(0, np.uint64)).tobytes()))
+    printed = materialize(texts.select("doc_id", fingerprint("text").alias("print")).where(F.col("print") != wordless))
+    classes = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("node")))
+    members = classes.select("node", F.posexplode(_bands("print")).alias("band", "part")).select(
+        "node", F.xxhash64("band", "part").alias("bucket"), F.lit(0).cast("long").alias("weight"))
+    tried = hold_against_centres(members, least, lambda pairs: compare(pairs, texts, WORDS))
+    matched = tried.where(F.col("jaccard") >= least)
+    refused = tried.where(F.col("jaccard") < least).join(matched.select("node").distinct(), "node", "left_anti")
+    beside = copies_beside_centres(tried, refused, texts, WORDS, least).where("centre < node")
+    copies = printed.join(classes, "print").where("doc_id > node").select(
+        F.col("node").alias("centre"), F.col("doc_id").alias("node")).distinct()
+    return (matched.unionByName(beside).unionByName(compare(copies, texts, WORDS)).where(F.col("jaccard") >= least)
+            .select(F.col("node").alias("doc_id"), F.col("centre").alias("match_id"), "jaccard").distinct())
 
 
 def with_next(rows: DataFrame, key: str, value: str, derived: dict[str, Column]) -> DataFrame:
