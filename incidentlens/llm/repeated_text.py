@@ -207,7 +207,8 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("one.n").alias("n")))
     repeats = found.join(mixed.where("copies > 1").select("digest"), "digest", "left_anti").where(F.size("runs") > 0).unionByName(
         alone.unionByName(mixed.where("copies > 1")).select("digest", whole.alias("runs")))
-    return (all_stretches.join(materialize(repeats), "digest").select(
+    # Rows of equal text have equal stretches, so one of each is enough.
+    return (all_stretches.select("row", "first", "digest").distinct().join(materialize(repeats), "digest").select(
         "row", F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), r["n"].alias("n"))).alias("runs"))
         .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
 
