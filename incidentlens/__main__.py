@@ -15,25 +15,37 @@ import sys
 from pyspark.sql import SparkSession
 
 from incidentlens import streaming
-from incidentlens.plans import calendar, catalog, demographics, distances, periods, quality, storage
+from incidentlens.plans import (
+    calendar,
+    catalog,
+    demographics,
+    distances,
+    from_files,
+    patterns,
+    periods,
+    places,
+    quality,
+    storage,
+    summary,
+)
 from incidentlens.session import apply_recommended_conf
 from incidentlens.sources.sinks import write_report
 
 # Functions of (spark, data_dir) in the report modules that are helpers, not reports.
-_HELPERS = {"site_index", "raw_extract_views", "read_csv_lines"}
+_HELPERS = {"site_index", "distances_per_row", "raw_extract_views", "read_csv_lines"}
 
 
 def _reports() -> dict:
     """Every report function of (spark, data_dir) defined in the report modules, by name."""
     found = {}
-    for module in (calendar, catalog, demographics, distances, periods, quality, storage,
+    for module in (calendar, catalog, demographics, distances, patterns, periods, places, quality, storage, summary,
                    streaming.extracts):
         for fn in vars(module).values():
             code = getattr(fn, "__code__", None)
             if (code is not None and code.co_varnames[:2] == ("spark", "data_dir")
                     and fn.__module__ == module.__name__ and fn.__name__ not in _HELPERS):
                 found[fn.__name__] = fn
-    return found
+    return found | {"reports_from_files": from_files.reports_from_files}
 
 
 REPORTS = _reports()

@@ -27,7 +27,7 @@ from incidentlens.functions.geo import (
     units_to_km,
 )
 from incidentlens.operators.joins import broadcast_if_small
-from incidentlens.operators.grid_nearest import nearest_sites_grid, unpack_prec, unpack_units
+from incidentlens.operators.nearest_places import nearest_places
 from incidentlens.operators.sites import MAX_SITES, SiteIndex, SiteTableTooLarge, collect_sites
 from incidentlens.plans import check_sql
 from incidentlens.session import new_output_dir
@@ -52,9 +52,12 @@ def armed(incidents: DataFrame, firearm: bool) -> DataFrame:
     return located(incidents).where(cond)
 
 
-def site_index(spark: SparkSession, data_dir: str, swap_axes: bool = False) -> SiteIndex:
-    """The station table as literal sites (its size is checked on read)."""
-    return SiteIndex(collect_sites(read_stations(spark, data_dir)), swap_axes)
+def site_index(spark: SparkSession, data_dir: str, swap_axes: bool = False) -> SiteIndex | None:
+    """The station table as literal sites, or None where it holds too many for that."""
+    try:
+        return SiteIndex(collect_sites(read_stations(spark, data_dir)), swap_axes)
+    except SiteTableTooLarge:
+        return None
 
 
 # -- assigned station -------------------------------------------------------
@@ -130,38 +133,35 @@ def nearest_per_report(rows: DataFrame, index: SiteIndex, date_tie_break: bool =
     return best.select(*cols)
 
 
-def nearest_per_report_grid(rows: DataFrame, stations: DataFrame,
-                            date_tie_break: bool = False) -> DataFrame:
-    """``nearest_per_report`` for station tables too large to inline.
+def with_nearest_station(rows: DataFrame, stations: DataFrame, swap_axes: bool = False) -> DataFrame:
+    """Add ``nearest_units`` and ``nearest_prec`` to located rows, for any number of stations.
 
-    The nearest station of each distinct point comes from a grid search
-    (``operators.grid_nearest``) and is joined back to the rows by point.
+    Each distinct point looks for its station once (``operators.nearest_places``).
     """
-    sites = stations.select("prec", F.col("y").alias("lat"), F.col("x").alias("lon"))
-    keys = nearest_sites_grid(rows.select("lat", "lon"), sites)
-    joined = rows.join(keys, ["lat", "lon"])
-    if date_tie_break:
-        best = joined.groupBy("dr_no").agg(F.min(F.struct("key", "date_occ")).alias("b")).select(
-            "dr_no", F.col("b.key").alias("key"), F.col("b.date_occ").alias("date_occ"))
-    else:
-        best = joined.groupBy("dr_no").agg(F.min("key").alias("key"))
+    places = stations.select(F.col("prec").alias("id"), F.col("y").alias("lat"), F.col("x").alias("lon"))
+    near = nearest_places(rows, places.where("id IS NOT NULL"), swap_axes).select(
+        "lat", "lon", F.col("units").alias("nearest_units"), F.col("id").alias("nearest_prec"))
+    return rows.join(near, ["lat", "lon"])
+
+
+def nearest_per_report_of_many(rows: DataFrame, stations: DataFrame, swap_axes: bool = False,
+                               date_tie_break: bool = False) -> DataFrame:
+    """``nearest_per_report`` for station tables too large to inline."""
+    order = ["nearest_units", "nearest_prec"] + (["date_occ"] if date_tie_break else [])
+    best = (with_nearest_station(rows, stations, swap_axes)
+            .groupBy("dr_no").agg(F.min(F.struct(*order)).alias("best")).select("dr_no", "best.*")
+            .withColumnsRenamed({"nearest_units": "units", "nearest_prec": "prec"}))
     names = stations.groupBy("prec").agg(F.min("division").alias("division"))
-    decoded = best.select(
-        "*", unpack_prec(F.col("key")).alias("prec"), unpack_units(F.col("key")).alias("units"))
     cols = ["dr_no", "prec", "division", "units"] + (["date_occ"] if date_tie_break else [])
-    return decoded.join(broadcast_if_small(names, MAX_SITES), "prec", "left").select(*cols)
+    return best.join(broadcast_if_small(names), "prec").select(*cols)
 
 
 def nearest_for_reports(rows: DataFrame, spark: SparkSession, data_dir: str,
                         swap_axes: bool = False, date_tie_break: bool = False) -> DataFrame:
-    """Nearest station per report: literal sites when the table is small, else a grid search."""
-    stations = read_stations(spark, data_dir)
-    try:
-        index = SiteIndex(collect_sites(stations), swap_axes)
-    except SiteTableTooLarge:
-        if swap_axes:
-            raise
-        return nearest_per_report_grid(rows, stations, date_tie_break)
+    """Nearest station per report: literal sites when the table is small, else a search."""
+    index = site_index(spark, data_dir, swap_axes)
+    if index is None:
+        return nearest_per_report_of_many(rows, read_stations(spark, data_dir), swap_axes, date_tie_break)
     return nearest_per_report(rows, index, date_tie_break)
 
 
@@ -201,52 +201,81 @@ def nearest_station_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- per-row distances ------------------------------------------------------
 
 def station_distances(incidents: DataFrame, index: SiteIndex) -> DataFrame:
-    """Per located row: distance to its own area's station and to the nearest one."""
+    """Per located row: distance to its own area's station and to the nearest one, in units."""
     choice = index.choice("lat", "lon")
     return located(incidents).select(
         "dr_no",
         "area",
-        units_to_km(index.assigned_units("area")).alias("assigned_km"),
+        index.assigned_units("area").alias("assigned_units"),
         index.choice_prec(choice).alias("nearest_prec"),
-        units_to_km(index.choice_units(choice)).alias("nearest_km"),
+        index.choice_units(choice).alias("nearest_units"),
     )
 
 
+def station_distances_of_many(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station_distances`` for station tables too large to inline."""
+    rows = located(incidents).select("dr_no", "area", "lat", "lon")
+    by_point = rows.select("area", "lat", "lon").distinct()
+    own = with_assigned_station(by_point, stations).groupBy("area", "lat", "lon").agg(
+        F.min("units").alias("assigned_units"))
+    return with_nearest_station(rows, stations).join(own, ["area", "lat", "lon"], "left").select(
+        "dr_no", "area", "assigned_units", "nearest_prec", "nearest_units")
+
+
+def distances_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``station_distances`` of the extracts, for any number of stations."""
+    index, incidents = site_index(spark, data_dir), load_incidents(spark, data_dir)
+    if index is None:
+        return station_distances_of_many(incidents, read_stations(spark, data_dir))
+    return station_distances(incidents, index)
+
+
 def incident_station_distances(spark: SparkSession, data_dir: str,
                                output: str | None = None) -> DataFrame:
     """Write the per-incident distance table and return it as written."""
-    table = station_distances(load_incidents(spark, data_dir), site_index(spark, data_dir))
     path = output or new_output_dir(spark, "incident_station_distances")
-    write_table(table, path)
+    write_table(distances_per_row(spark, data_dir).select(
+        "dr_no", "area", units_to_km(F.col("assigned_units")).alias("assigned_km"), "nearest_prec",
+        units_to_km(F.col("nearest_units")).alias("nearest_km")), path)
     return spark.read.parquet(path)
 
 
+def pairs_with_many(rows: DataFrame, stations: DataFrame, block: int = MAX_SITES) -> DataFrame:
+    """``SiteIndex.pairs`` for station tables too large to inline.
+
+    Stations are gathered in blocks of a set size; a row meets each block
+    once and is written out beside its stations there.
+    """
+    held = stations.where("y IS NOT NULL AND x IS NOT NULL AND prec IS NOT NULL")
+    blocks = -(-held.count() // block)
+    gathered = held.groupBy(F.pmod(F.xxhash64("prec", "x", "y", "fid"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("prec", "division", "y", "x")).alias("stations"))
+    beside = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(gathered, "block")
+    return beside.select("dr_no", "lat", "lon", F.inline("stations")).select(
+        "dr_no", "prec", "division", km_units(haversine_km("lat", "lon", "y", "x")).alias("units"))
+
+
 def incident_station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located incident row paired with every station, with their distance.
 
-    The pairs are generated from an array of the (bounded) station list, so no join is planned; output grows as rows times stations, which
-    is what this report asks for.
+    The pairs are generated from arrays of stations, so rows aren't joined with
+    them one by one; output grows as rows times stations, which is what this
+    report asks for.
     """
     index = site_index(spark, data_dir)
     inc = located(load_incidents(spark, data_dir)).select("dr_no", "lat", "lon")
-    pairs = index.pairs(inc, "dr_no")
+    pairs = pairs_with_many(inc, read_stations(spark, data_dir)) if index is None else index.pairs(inc, "dr_no")
     return pairs.select("dr_no", "prec", units_to_km(F.col("units")).alias("distance_km"))
 
 
 def nearest_differs_from_assigned_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area: located rows nearer to another station than to their own."""
-    index = site_index(spark, data_dir)
-    inc = located(load_incidents(spark, data_dir))
-    assigned = index.assigned_units("area")
-    nearest = index.choice_units(index.choice("lat", "lon"))
-    rows = inc.select("area", assigned.alias("assigned"), nearest.alias("nearest")).where(
-        F.col("assigned").isNotNull()
-    )
+    rows = distances_per_row(spark, data_dir).where("assigned_units IS NOT NULL")
     return (
         rows.groupBy("area")
         .agg(
             F.count(F.lit(1)).alias("located_count"),
-            F.count(F.when(F.col("nearest") < F.col("assigned"), 1)).alias("misassigned_count"),
+            F.count(F.when(F.col("nearest_units") < F.col("assigned_units"), 1)).alias("misassigned_count"),
         )
         .withColumn("misassigned_share", F.col("misassigned_count") / F.col("located_count"))
         .orderBy("area")

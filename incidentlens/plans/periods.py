@@ -94,8 +94,11 @@ def street_day_periods_from_lines(lines: DataFrame, default: str | None = None)
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV lines of both extracts as one table of (path, value).
 
-    Where the folder has no such table but the CSV extracts, their lines are read.
+    Where the folder has no such table but text files of these lines, or the
+    CSV extracts, their lines are read.
     """
+    if table_format(spark, data_dir, CSV_LINES, "txt") == "txt":
+        return read_lines(spark, table_path(data_dir, CSV_LINES, "txt"))
     if table_format(spark, data_dir, EXTRACTS[0]) == "csv":
         return read_lines(spark, [table_path(data_dir, name, "csv") for name in EXTRACTS])
     return spark.read.parquet(table_path(data_dir, CSV_LINES))

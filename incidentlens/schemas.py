@@ -70,6 +70,13 @@ STATION_SCHEMA = T.StructType([
     T.StructField("prec", T.IntegerType(), True),
 ])
 
+SITE_SCHEMA = T.StructType([
+    T.StructField("site_id", T.LongType(), True),
+    T.StructField("name", T.StringType(), True),
+    T.StructField("lat", T.DoubleType(), True),
+    T.StructField("lon", T.DoubleType(), True),
+])
+
 GEOCODE_SCHEMA = T.StructType([
     T.StructField("lat", T.DoubleType(), True),
     T.StructField("lon", T.DoubleType(), True),

@@ -20,7 +20,9 @@ from incidentlens.schemas import (
     INCIDENT_NAMES,
     RAW_INCIDENT_SCHEMA,
     TEXT_INCIDENT_SCHEMA,
+    ddl,
 )
+from incidentlens.sources.csv_records import read_records
 
 # File stems of the two extracts: reports dated before 2020, and the rest.
 EXTRACTS: tuple[str, ...] = ("crimes_2010_2019", "crimes_2020_on")
@@ -34,13 +36,13 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
-    """``csv`` where the folder holds table ``name`` only as CSV, else ``parquet``."""
+def table_format(spark: SparkSession, data_dir: str, name: str, other: str = "csv") -> str:
+    """``other`` where the folder holds table ``name`` only in that format, else ``parquet``."""
     def exists(fmt: str) -> bool:
         path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name, fmt))
         return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
-    return "csv" if not exists("parquet") and exists("csv") else "parquet"
+    return other if not exists("parquet") and exists(other) else "parquet"
 
 
 def read_extract(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
@@ -54,11 +56,8 @@ def read_extract(spark: SparkSession, path: str | list[str], fmt: str = "parquet
     if fmt == "parquet":
         return spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(*paths)
     if fmt == "csv":
-        return (
-            spark.read.schema(TEXT_INCIDENT_SCHEMA)
-            .options(**CSV_READ_OPTIONS)
-            .csv(paths)
-        )
+        fields = F.from_csv("value", F.lit(ddl(TEXT_INCIDENT_SCHEMA)), CSV_RECORD_OPTIONS)
+        return read_records(spark, paths).select(fields.alias("fields")).select("fields.*")
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
@@ -73,10 +72,11 @@ CSV_READ_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
-    # Quoted fields may hold line breaks. Such a file isn't split, so a large
-    # extract should come as a folder of several files.
+    # Quoted fields may hold line breaks. Spark reads such a file in one task;
+    # extracts, which may be large, are read by ``read_records`` instead.
     "multiLine": "true",
 }
+CSV_RECORD_OPTIONS = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "enforceSchema")}
 
 
 def type_incidents(raw: DataFrame) -> DataFrame:

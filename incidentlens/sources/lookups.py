@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incidentlens.schemas import GEOCODE_SCHEMA, INCOME_SCHEMA, STATION_SCHEMA
+from incidentlens.schemas import GEOCODE_SCHEMA, INCOME_SCHEMA, SITE_SCHEMA, STATION_SCHEMA
 from incidentlens.sources.extracts import CSV_READ_OPTIONS, table_format, table_path
 
 STATIONS = "police_stations"
+SITES = "station_sites"
 GEOCODES = "geocodes"
 INCOME = "zip_income"
 
@@ -34,6 +35,11 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lookup(spark, data_dir, STATIONS, STATION_SCHEMA)
 
 
+def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where officers are posted, from stations to kiosks: site_id, name and position."""
+    return read_lookup(spark, data_dir, SITES, SITE_SCHEMA)
+
+
 def read_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reverse-geocoding points with their raw ZIP text."""
     return read_lookup(spark, data_dir, GEOCODES, GEOCODE_SCHEMA)

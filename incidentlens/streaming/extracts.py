@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.geo import is_located, mean_km
 from incidentlens.functions.timeofday import day_period
-from incidentlens.operators.sites import SiteIndex, collect_sites
+from incidentlens.operators.sites import SiteIndex
+from incidentlens.plans.distances import nearest_per_report_of_many, site_index
 from incidentlens.schemas import INCIDENT_NAMES, RAW_INCIDENT_SCHEMA, TYPED_INCIDENT_SCHEMA
 from incidentlens.session import STATE_STORE_PROVIDER, job_dir
 from incidentlens.sources.extracts import type_incidents
@@ -151,13 +152,29 @@ def running_nearest(raw_stream: DataFrame, index: SiteIndex, output: str, checkp
     return _run(writer, checkpoint, available_now)
 
 
-def nearest_by_division(spark: SparkSession, output: str, index: SiteIndex) -> DataFrame:
+def running_nearest_of_many(raw_stream: DataFrame, stations: DataFrame, output: str, checkpoint: str,
+                            available_now: bool = True):
+    """``running_nearest`` for station tables too large to inline.
+
+    Each batch publishes the nearest station of its own reports.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        nearest_per_report_of_many(batch, stations).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    armed = type_incidents(raw_stream).where(is_located("lat", "lon") & F.col("weapon_used_cd").isNotNull())
+    return _run(armed.select("dr_no", "lat", "lon").writeStream.foreachBatch(publish), checkpoint, available_now)
+
+
+def nearest_by_division(spark: SparkSession, output: str, index: SiteIndex | None) -> DataFrame:
     """Mean chosen distance and report count per division from published choices."""
-    chosen = spark.read.parquet(output).groupBy("dr_no").agg(F.min("key").alias("key"))
-    kept = chosen.select(
-        index.choice_division(F.col("key")).alias("division"),
-        index.choice_units(F.col("key")).alias("units"),
-    )
+    published = spark.read.parquet(output)
+    if index is None:
+        kept = published.groupBy("dr_no").agg(F.min(F.struct("units", "prec", "division")).alias("best")).select("best.*")
+    else:
+        kept = published.groupBy("dr_no").agg(F.min("key").alias("key")).select(
+            index.choice_division(F.col("key")).alias("division"),
+            index.choice_units(F.col("key")).alias("units"),
+        )
     return (
         kept.groupBy("division")
         .agg(mean_km(F.col("units")).alias("average_distance"),
@@ -171,9 +188,11 @@ def stream_weapon_nearest_by_division(spark: SparkSession, data_dir: str,
     """Running nearest-station distance per division, each report number once."""
     use_rocksdb_state(spark)
     base = output or job_dir(spark, "stream_weapon_nearest", data_dir)
-    index = SiteIndex(collect_sites(read_stations(spark, data_dir)))
-    running_nearest(read_extract_stream(spark, data_dir), index, f"{base}/choices",
-                    f"{base}/_checkpoint")
+    index, rows = site_index(spark, data_dir), read_extract_stream(spark, data_dir)
+    if index is None:
+        running_nearest_of_many(rows, read_stations(spark, data_dir), f"{base}/choices", f"{base}/_checkpoint")
+    else:
+        running_nearest(rows, index, f"{base}/choices", f"{base}/_checkpoint")
     return nearest_by_division(spark, f"{base}/choices", index)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["crimes_2010_2019", "crimes_2020_on", "crime_csv_lines", "geocodes",
-          "zip_income", "police_stations"]
+          "zip_income", "police_stations", "station_sites"]
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,18 @@ import math
 import pytest
 
 from incidentlens import streaming
-from incidentlens.plans import calendar, catalog, demographics, distances, periods, quality, storage
+from incidentlens.plans import (
+    calendar,
+    catalog,
+    demographics,
+    distances,
+    patterns,
+    periods,
+    places,
+    quality,
+    storage,
+    summary,
+)
 
 CASES = [
     (calendar.monthly_counts, calendar.MONTHLY_COUNTS_DUCKDB),
@@ -69,6 +80,12 @@ CASES = [
     (catalog.grid_cell_counts, catalog.GRID_CELL_COUNTS_DUCKDB),
     (catalog.weapon_share_by_area, catalog.WEAPON_SHARE_BY_AREA_DUCKDB),
     (catalog.premises_top_by_area, catalog.PREMISES_TOP_BY_AREA_DUCKDB),
+    (places.stations_beyond_bound, places.STATIONS_BEYOND_BOUND_DUCKDB),
+    (places.zip_for_every_point, places.ZIP_FOR_EVERY_POINT_DUCKDB),
+    (patterns.crime_series, patterns.CRIME_SERIES_DUCKDB),
+    (patterns.hotspot_scores_by_year, patterns.HOTSPOT_SCORES_BY_YEAR_DUCKDB),
+    (patterns.mocode_pairs, patterns.MOCODE_PAIRS_DUCKDB),
+    (summary.incident_cube, summary.INCIDENT_CUBE_DUCKDB),
     (storage.write_incidents_by_year, storage.WRITE_INCIDENTS_BY_YEAR_DUCKDB),
     (storage.csv_extract_roundtrip, storage.CSV_EXTRACT_ROUNDTRIP_DUCKDB),
     (streaming.stream_ingest_extracts, quality.LOAD_CRIME_EXTRACTS_DUCKDB),
