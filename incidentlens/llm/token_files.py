@@ -69,7 +69,8 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(END_MARKS)
-        if word != piece and word and word[-1].isalnum():
+        # Lower case may end in a mark of its own, which the tokenizer joins with those after it.
+        if word != piece and word and word[-1].lower()[-1].isalnum():
             ids = self[word] + self[piece[len(word):]]
         else:
             ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
@@ -102,11 +103,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str,
 
     Each row gets ``place``, which grows along the files: the file's number in
     the upper bits, the row's in the lower 33. Rows of equal ``doc_id`` lie in
-    the order of their texts, NULL first. Other columns are left out.
+    an order that their texts decide. Other columns are left out.
     """
     encode = token_column(documents.sparkSession, tokenizer_path, end_id)
-    (documents.select("doc_id", "text").repartitionByRange("doc_id", "text")
-     .sortWithinPartitions("doc_id", "text")
+    # Spark looks at some of the keys on the driver to find even ranges, so texts stay out of them.
+    (documents.select("doc_id", "text", F.xxhash64("text").alias("draw")).repartitionByRange("doc_id", "draw")
+     .sortWithinPartitions("doc_id", "draw", "text")
      .select("doc_id", F.monotonically_increasing_id().alias("place"), encode("text").alias("token_ids"))
      .select("doc_id", "place", F.size("token_ids").alias("n_tokens"), "token_ids")
      .write.options(**FILE_OPTIONS).parquet(path))
