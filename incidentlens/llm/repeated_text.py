@@ -92,7 +92,11 @@ def repeated_runs(texts: list[bytes]) -> list[list[dict]]:
     """For each text, the runs of starts whose string also starts elsewhere in the texts."""
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     words = packed_words(joined, LENGTH)
-    shared = shares_prefix(words, suffix_array(joined, words, LENGTH), LENGTH)
+    # Texts may hold the byte that parts them, so only strings that end within their text count.
+    sizes = np.array([len(text) + 1 for text in texts])
+    left = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(joined))
+    order = suffix_array(joined, words, LENGTH)
+    shared = shares_prefix(words, order[left[order] >= LENGTH], LENGTH)
     out, at = [], 0
     for text in texts:
         here = shared[at:at + max(0, len(text) - LENGTH + 1)].astype(np.int8)
@@ -105,20 +109,22 @@ def repeated_runs(texts: list[bytes]) -> list[list[dict]]:
 def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through stretches sorted by anchor, in blocks that hold whole anchors."""
     kind = pa.list_(pa.struct([("first", pa.int32()), ("n", pa.int32())]))
-    digests: list[int] = []
+    keys: list[tuple[int, int]] = []
     texts: list[bytes] = []
     size, last = 0, None
 
     def block() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(repeated_runs(texts), kind)],
-                                          ["digest", "runs"])
+        anchors, digests = zip(*keys, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchors, pa.int64()), pa.array(digests, pa.int64()), pa.array(repeated_runs(texts), kind)],
+            ["anchor", "digest", "runs"])
 
     for batch in batches:
         for anchor, digest, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if size >= BLOCK_BYTES and anchor != last:
                 yield block()
-                digests, texts, size = [], [], 0
-            digests.append(digest)
+                keys, texts, size = [], [], 0
+            keys.append((anchor, digest))
             texts.append(text)
             size, last = size + len(text), anchor
     if texts:
@@ -139,11 +145,11 @@ def _strings(texts: pa.Array) -> pa.Array:
 
 
 def _repeats_in_crowds(pieces: DataFrame) -> DataFrame:
-    """Runs of repeated strings in each stretch (``digest``, ``text``), by counting every string."""
-    strings = materialize(pieces.select("digest", F.arrow_udf(_strings, "array<bigint>")("text").alias("strings"))).select(
-        "digest", F.posexplode("strings").alias("first", "string"))
+    """Runs of repeated strings in each stretch (``anchor``, ``digest``, ``text``), by counting every string."""
+    strings = materialize(pieces.select("anchor", "digest", F.arrow_udf(_strings, "array<bigint>")("text").alias("strings"))).select(
+        "anchor", "digest", F.posexplode("strings").alias("first", "string"))
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    return strings.join(repeated, "string").groupBy("digest").agg(
+    return strings.join(repeated, "string").groupBy("anchor", "digest").agg(
         F.collect_list(F.struct("first", F.lit(1).alias("n"))).alias("runs"))
 
 
@@ -174,14 +180,16 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     equal, and ``text``. Anchors with more than ``crowd`` different
     stretches have their strings counted instead of sorted.
     """
-    cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches")))
-    all_stretches = cut.select("row", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
-        "row", "anchor", "digest", F.shiftright("place", 33).cast("int").alias("first"),
+    # One row speaks for all equal texts, and below for all stretches of the same content.
+    cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches"))
+                      .groupBy("row").agg(F.first("stretches").alias("stretches"), F.count("*").alias("texts"))
+                      .where(F.size("stretches.anchor") > 0))
+    all_stretches = cut.select("row", "texts", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
+        "row", "texts", "anchor", "digest", F.shiftright("place", 33).cast("int").alias("first"),
         F.shiftright("place", 1).bitwiseAND((1 << 32) - 1).cast("int").alias("n"), F.col("place").bitwiseAND(1).alias("again"))
-    # One row speaks for all stretches of the same content.
     kinds = materialize(all_stretches.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "first", "n")).alias("one"))
-        .join(all_stretches.groupBy("anchor").agg(F.count("*").alias("met"), F.max("again").alias("again"))
+        F.sum("texts").alias("copies"), F.min(F.struct("row", "first", "n")).alias("one"))
+        .join(all_stretches.groupBy("anchor").agg(F.sum("texts").alias("met"), F.max("again").alias("again"))
               .where("met > 1 OR again = 1"), "anchor"))
     alone = kinds.where("copies = met AND copies > 1")
     mixed = kinds.where("copies < met OR copies = 1")
@@ -201,14 +209,14 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
                 .select("wanted.anchor", "wanted.digest", F.col("pieces").alias("text")))
 
     found = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_blocks, "digest bigint, runs array<struct<first: int, n: int>>")
+        _sort_blocks, "anchor bigint, digest bigint, runs array<struct<first: int, n: int>>")
     if crowded:
         found = found.unionByName(_repeats_in_crowds(pieces(True)))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("one.n").alias("n")))
-    repeats = found.join(mixed.where("copies > 1").select("digest"), "digest", "left_anti").where(F.size("runs") > 0).unionByName(
-        alone.unionByName(mixed.where("copies > 1")).select("digest", whole.alias("runs")))
-    # Rows of equal text have equal stretches, so one of each is enough.
-    return (all_stretches.select("row", "first", "digest").distinct().join(materialize(repeats), "digest").select(
+    key = ["anchor", "digest"]
+    repeats = found.join(mixed.where("copies > 1").select(*key), key, "left_anti").where(F.size("runs") > 0).unionByName(
+        alone.unionByName(mixed.where("copies > 1")).select(*key, whole.alias("runs")))
+    return (all_stretches.select("row", "first", *key).join(materialize(repeats), key).select(
         "row", F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), r["n"].alias("n"))).alias("runs"))
         .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
 

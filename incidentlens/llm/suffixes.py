@@ -71,12 +71,13 @@ def suffix_array(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
 def shares_prefix(words: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether each suffix shares its first ``length`` bytes with a neighbour in the order.
 
-    ``length`` must be a multiple of eight. Indexed by position.
+    ``length`` must be a multiple of eight. The order may leave suffixes out.
+    Indexed by position.
     """
     pair = np.arange(len(order) - 1)
     for done in range(0, length, WORD):
         pair = pair[words[order[pair] + done] == words[order[pair + 1] + done]]
-    shared = np.zeros(len(order), bool)
+    shared = np.zeros(len(words), bool)
     shared[order[pair]] = True
     shared[order[pair + 1]] = True
     return shared

@@ -25,3 +25,31 @@ def test_copies_of_a_text_are_gathered_once(spark):
         assert [r.row for r in runs.collect()] == [1]
         most.append(joined_rows(runs._jdf.queryExecution().executedPlan()))
     assert most[0] == most[1] > 0
+
+
+def test_texts_that_hold_null_bytes_match_only_themselves(spark):
+    """Made-up texts whose ends could match what lies between texts."""
+    texts = ["\0" * 199 + "a", "b" + "\0" * 198 + "c", "a" * 20 + "\0" * 179, "d" * 270 + "\0" * 5, "\0" * 120 + "e" * 150]
+    expected = repeats_of([t.encode() for t in texts])
+    rows = repeated_text.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == dict(enumerate(expected))
+
+
+def repeats_of(texts: list[bytes]) -> list[int]:
+    """Bytes of each text under a 200-byte string that also starts elsewhere, by looking at every string."""
+    starts: dict[bytes, list[tuple[int, int]]] = {}
+    for number, text in enumerate(texts):
+        for at in range(len(text) - 199):
+            starts.setdefault(text[at:at + 200], []).append((number, at))
+    gone = [set() for _ in texts]
+    for places in starts.values():
+        for number, at in places if len(places) > 1 else []:
+            gone[number].update(range(at, at + 200))
+    return [len(g) for g in gone]
+
+
+def test_runs_in_a_block_stay_within_their_texts():
+    texts = [b"x" * 100 + b"\0" * 120, b"\0" * 100 + b"y" * 150, b"\0" * 99 + b"z" * 101, b"x" * 130 + b"\0" * 90]
+    found = repeated_text.repeated_runs(texts)
+    expected = repeats_of(texts)
+    assert [sum(r["n"] for r in runs) > 0 for runs in found] == [n > 0 for n in expected]
