@@ -119,6 +119,18 @@ class SiteIndex:
         )
         return F.array_min(keyed)
 
+    def choices(self, rows: DataFrame, *columns: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """Each row's ``columns`` beside the ``choice`` of every site, where the least one is the nearest.
+
+        For a minimum over many rows this takes one short loop instead of a
+        long expression, which the JVM would leave uncompiled.
+        """
+        sites = F.array(*[F.struct(F.lit(i).alias("_site"), F.lit(s.lat).alias("_site_lat"), F.lit(s.lon).alias("_site_lon"))
+                          for i, s in enumerate(self.sites)])
+        beside = rows.select(*columns, F.col(lat).alias("_lat"), F.col(lon).alias("_lon"), F.inline(sites))
+        units = km_units(haversine_km("_lat", "_lon", "_site_lat", "_site_lon", self.swap_axes))
+        return beside.select(*columns, F.shiftleft(units, self.bits).bitwiseOR(F.col("_site")).alias("choice"))
+
     def choice_units(self, choice: Column) -> Column:
         """Rounded distance in units of an encoded choice."""
         return F.shiftright(choice, self.bits)

@@ -2,10 +2,9 @@
 
 Assigned-station reports join incidents to the station table on
 ``area = prec``; the station side is broadcast after its size is checked.
-Nearest-station reports never pair rows with stations in a join: each row
-computes its distance to every station in one generated projection (see
-``operators.sites``), and the per-report choice is a ``min`` over one long,
-so a report number repeated across both extracts collapses in a hash
+Nearest-station reports never join rows with stations: each row computes its
+distance to every station in one generated loop (see ``operators.sites``),
+and the per-report choice is a ``min`` over one long, so a report number repeated across both extracts collapses in a hash
 aggregate with a map-side partial step.
 
 Every distance is haversine km on a sphere of radius 6371, rounded half up
@@ -118,9 +117,9 @@ def nearest_per_report(rows: DataFrame, index: SiteIndex, date_tie_break: bool =
     ``date_tie_break``, then to the earlier occurrence date. Returns
     ``dr_no, prec, division, units`` and, with the tie-break, ``date_occ``.
     """
-    choice = index.choice("lat", "lon")
-    key = index.dated_choice(choice, F.col("date_occ")) if date_tie_break else choice
-    best = rows.select("dr_no", key.alias("key")).groupBy("dr_no").agg(F.min("key").alias("key"))
+    choices = index.choices(rows, "dr_no", *(["date_occ"] if date_tie_break else []))
+    key = index.dated_choice(F.col("choice"), F.col("date_occ")) if date_tie_break else F.col("choice")
+    best = choices.groupBy("dr_no").agg(F.min(key).alias("key"))
     undated = SiteIndex.undated(F.col("key")) if date_tie_break else F.col("key")
     cols = [
         "dr_no",

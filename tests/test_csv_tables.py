@@ -47,16 +47,3 @@ def test_line_breaks_and_quotes_survive_a_csv_extract(spark, sf_dir, tmp_path):
     write_extract(rows, str(tmp_path / "extract"))
     back = read_extract_csv(spark, str(tmp_path / "extract")).collect()
     assert sorted(back, key=str) == sorted(rows.collect(), key=str)
-
-
-def test_pair_code_is_short_enough_to_compile(spark, sf_dir):
-    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = distances.incident_station_pairs(spark, sf_dir)._jdf.queryExecution().executedPlan()
-        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
-        parts = debug.codegenStringSeq(plan)
-        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert sizes and max(sizes) < 8000

@@ -62,3 +62,19 @@ def test_income_band_join_broadcasts_few_points(spark, sf_dir):
 def test_peak_months_limits_rows_per_year_before_the_window(spark, sf_dir):
     plan = plan_text(calendar.peak_months(spark, sf_dir))
     assert "WindowGroupLimit" in plan or "Window" in plan
+
+
+@pytest.mark.parametrize("report", [
+    distances.incident_station_pairs, distances.firearm_nearest_by_year, distances.weapon_nearest_by_division,
+    distances.nearest_station_per_report, distances.nearest_distance_percentiles_by_division])
+def test_distance_code_is_short_enough_to_compile(spark, sf_dir, report):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = report(spark, sf_dir)._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        parts = debug.codegenStringSeq(plan)
+        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sizes and max(sizes) < 8000
