@@ -40,28 +40,32 @@ def _named(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value)
 
 
-def plan_records(pages: DataFrame, shared_from: int = SHARED_FROM_BYTES) -> DataFrame:
-    """A WARC record for each page: ``page_id``, ``url``, ``html`` (NULL counts as empty).
+def _described(pages: DataFrame) -> DataFrame:
+    """Pages with their payload's size and digest, and a hash that tells rows of equal id apart."""
+    html = F.coalesce("html", F.lit(""))
+    return pages.select("page_id", "url", html.alias("html"), F.xxhash64("url", html).alias("hash"),
+                        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("payload_bytes"))
+
+
+def plan_records(described: DataFrame, shared_from: int = SHARED_FROM_BYTES) -> DataFrame:
+    """A WARC record for each described page, but for its payload, which isn't looked at.
 
     Of equal payloads of ``shared_from`` bytes or more, the one with the
     largest ``page_id`` is stored and the others are revisit records that refer
     to it. Pages that repeat that largest id are stored too, and so are
-    pages of a group without any id. Returns ``record`` (the text, without its
-    end), ``bytes`` (with it), and the index columns.
+    pages of a group without any id. Returns ``head`` (the text ahead of the payload), ``stored`` (whether
+    the payload follows), ``bytes`` (of the whole record), and the index columns.
     """
-    html = F.coalesce(F.col("html"), F.lit(""))
-    digested = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"),
-                            F.octet_length(html).cast("long").alias("payload_bytes"))
-    kept = (digested.where(F.col("payload_bytes") >= shared_from).groupBy("digest")
+    kept = (described.where(F.col("payload_bytes") >= shared_from).groupBy("digest")
             .agg(F.max("page_id").alias("stored_as"), F.count("*").alias("copies"))
             .where("copies > 1").drop("copies"))
-    known = digested.join(kept, "digest", "left")
+    known = described.join(kept, "digest", "left")
     refers_to = F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("stored_as")), F.col("stored_as"))
     known = known.withColumn("refers_to", refers_to)
     revisit = F.col("refers_to").isNotNull()
-    http = _lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
-                  _named("Content-Length", F.col("payload_bytes").cast("string")))
-    block = F.concat(http, F.lit("\r\n\r\n"), F.when(revisit, F.lit("")).otherwise(F.col("html")))
+    http = F.concat(_lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
+                           _named("Content-Length", F.col("payload_bytes").cast("string"))), F.lit("\r\n\r\n"))
+    follows = F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))
     # A URL may hold what a header line can't: those characters are escaped.
     url = F.regexp_replace(F.url_encode("url"), "%(3A|2F|3F|3D|26|23)", "%$1")
     header = _lines(
@@ -74,34 +78,38 @@ def plan_records(pages: DataFrame, shared_from: int = SHARED_FROM_BYTES) -> Data
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _named("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(">"))),
         "Content-Type: application/http; msgtype=response",
-        _named("Content-Length", F.octet_length("block").cast("string")),
+        _named("Content-Length", (F.octet_length(http) + follows).cast("string")),
     )
-    record = F.concat(header, F.lit("\r\n\r\n"), F.col("block"))
-    return known.withColumn("block", block).select(
-        "page_id", "url", "digest", record.alias("record")).withColumn(
-        "bytes", (F.octet_length("record") + len(RECORD_END)).cast("long"))
+    head = F.concat(header, F.lit("\r\n\r\n"), http)
+    return known.select("page_id", "hash", "url", "digest", head.alias("head"), (~revisit).alias("stored"), follows.alias("follows")).select(
+        "*", (F.octet_length("head") + F.col("follows") + len(RECORD_END)).cast("long").alias("bytes")).drop("follows")
 
 
 def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write the pages' records to archives under ``path``; return their index.
 
-    The index, also kept under ``path``, has ``page_id``, ``url``, ``digest``,
-    ``file``, ``offset`` and ``length``. Records go to archives by a hash, so
-    that these are of like size, near ``archive_bytes``.
+    ``pages`` has ``page_id``, ``url`` and ``html`` (NULL counts as empty). The index, also kept under ``path``,
+    has ``page_id``, ``url``, ``digest``, ``file``, ``offset`` and ``length``. Records go to archives by a hash, so
+    that these are of like size, near ``archive_bytes``. Payloads are moved once, straight to their archive.
     """
     spark = pages.sparkSession
-    records = materialize(plan_records(pages))
-    total = records.agg(F.sum("bytes")).first()[0] or 0
-    archives = total // archive_bytes + 1
+    described = _described(pages)
+    records = materialize(plan_records(materialize(described.drop("html"))))
+    archives = (records.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes + 1
+    archive = F.pmod(F.xxhash64("page_id", "hash"), F.lit(archives)).alias("archive")
     order = ["page_id", "hash"]
-    dealt = records.withColumn("hash", F.xxhash64("url", "record")).withColumn(
-        "archive", F.pmod(F.xxhash64("page_id", "hash"), F.lit(archives)))
+    heads = records.select(archive, *order, "head", "stored", "url", "digest", "bytes")
     ahead = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = dealt.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
+    index = heads.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
         "offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
     index.write.parquet(f"{path}/offsets")
-    (dealt.repartition(F.col("archive")).sortWithinPartitions("archive", *order)
-     .select("archive", F.col("record").alias("value"))
+    # A page and its record's head meet in the archive's task, where the sorted window pairs them.
+    payloads = described.select(archive, *order, "html")
+    together = heads.select("archive", *order, "head", "stored").unionByName(payloads, allowMissingColumns=True)
+    payload = F.max("html").over(Window.partitionBy("archive", *order))
+    (together.repartition(F.col("archive")).withColumn("payload", payload).where("head IS NOT NULL")
+     .sortWithinPartitions("archive", *order)
+     .select("archive", F.concat("head", F.when(F.col("stored"), F.col("payload")).otherwise("")).alias("value"))
      .write.option("lineSep", RECORD_END).partitionBy("archive").text(f"{path}/archives"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
         "pathGlobFilter", "part-*").load(f"{path}/archives").select(
