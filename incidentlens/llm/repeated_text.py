@@ -180,17 +180,18 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     equal, and ``text``. Anchors with more than ``crowd`` different
     stretches have their strings counted instead of sorted.
     """
-    # One row speaks for all equal texts, and below for all stretches of the same content.
-    cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches"))
-                      .groupBy("row").agg(F.first("stretches").alias("stretches"), F.count("*").alias("texts"))
-                      .where(F.size("stretches.anchor") > 0))
-    all_stretches = cut.select("row", "texts", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place"))).select(
-        "row", "texts", "anchor", "digest", F.shiftright("place", 33).cast("int").alias("first"),
-        F.shiftright("place", 1).bitwiseAND((1 << 32) - 1).cast("int").alias("n"), F.col("place").bitwiseAND(1).alias("again"))
-    kinds = materialize(all_stretches.groupBy("anchor", "digest").agg(
-        F.sum("texts").alias("copies"), F.min(F.struct("row", "first", "n")).alias("one"))
-        .join(all_stretches.groupBy("anchor").agg(F.sum("texts").alias("met"), F.max("again").alias("again"))
-              .where("met > 1 OR again = 1"), "anchor"))
+    cut = materialize(texts.select("row", F.arrow_udf(_stretches, STRETCHES)("text").alias("stretches")))
+    all_stretches = cut.select("row", F.inline(F.arrays_zip("stretches.anchor", "stretches.digest", "stretches.place")))
+    # Most anchors occur once; their stretches hold no repeats and go no further.
+    again = F.col("place").bitwiseAND(1)
+    recurring = all_stretches.groupBy("anchor").agg(F.count("*").alias("met"), F.max(again).alias("again")).where(
+        "met > 1 OR again = 1").select("anchor", "met")
+    met = materialize(all_stretches.join(recurring, "anchor"))
+    # One row speaks for all stretches of the same content.
+    kinds = materialize(
+        met.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.max("met").alias("met"), F.min(F.struct(
+            "row", F.shiftright("place", 33).cast("int").alias("first"),
+            F.shiftright("place", 1).bitwiseAND((1 << 32) - 1).cast("int").alias("n"))).alias("one")))
     alone = kinds.where("copies = met AND copies > 1")
     mixed = kinds.where("copies < met OR copies = 1")
     crowds = materialize(mixed.groupBy("anchor").count().where(F.col("count") > crowd).select(
@@ -216,7 +217,9 @@ def find_repeats(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     key = ["anchor", "digest"]
     repeats = found.join(mixed.where("copies > 1").select(*key), key, "left_anti").where(F.size("runs") > 0).unionByName(
         alone.unionByName(mixed.where("copies > 1")).select(*key, whole.alias("runs")))
-    return (all_stretches.select("row", "first", *key).join(materialize(repeats), key).select(
+    # Rows of equal text have equal stretches, so one of each is enough.
+    first = F.shiftright("place", 33).cast("int").alias("first")
+    return (met.select("row", first, *key).distinct().join(materialize(repeats), key).select(
         "row", F.transform("runs", lambda r: F.struct((r["first"] + F.col("first")).alias("first"), r["n"].alias("n"))).alias("runs"))
         .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs")))
 

@@ -27,6 +27,8 @@ RECORD_END = "\r\n\r\n"
 # Ranges closer than this are read together, up to so much at once.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# What a task reads, about.
+TASK_BYTES = 32 << 20
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 RECORD_ID = "urn:x-page:"
 
@@ -48,24 +50,25 @@ def _described(pages: DataFrame) -> DataFrame:
 
 
 def plan_records(described: DataFrame, shared_from: int = SHARED_FROM_BYTES) -> DataFrame:
-    """A WARC record for each described page, but for its payload, which isn't looked at.
+    """Described pages with the page that each record ``refers_to``, NULL where it holds its payload.
 
     Of equal payloads of ``shared_from`` bytes or more, the one with the
     largest ``page_id`` is stored and the others are revisit records that refer
     to it. Pages that repeat that largest id are stored too, and so are
-    pages of a group without any id. Returns ``head`` (the text ahead of the payload), ``stored`` (whether
-    the payload follows), ``bytes`` (of the whole record), and the index columns.
+    pages of a group without any id.
     """
     kept = (described.where(F.col("payload_bytes") >= shared_from).groupBy("digest")
             .agg(F.max("page_id").alias("stored_as"), F.count("*").alias("copies"))
             .where("copies > 1").drop("copies"))
-    known = described.join(kept, "digest", "left")
     refers_to = F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("stored_as")), F.col("stored_as"))
-    known = known.withColumn("refers_to", refers_to)
+    return described.join(kept, "digest", "left").withColumn("refers_to", refers_to).drop("stored_as")
+
+
+def _head() -> Column:
+    """The text of a planned record up to its payload."""
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(_lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
                            _named("Content-Length", F.col("payload_bytes").cast("string"))), F.lit("\r\n\r\n"))
-    follows = F.when(revisit, F.lit(0)).otherwise(F.col("payload_bytes"))
     # A URL may hold what a header line can't: those characters are escaped.
     url = F.regexp_replace(F.url_encode("url"), "%(3A|2F|3F|3D|26|23)", "%$1")
     header = _lines(
@@ -78,11 +81,14 @@ def plan_records(described: DataFrame, shared_from: int = SHARED_FROM_BYTES) ->
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _named("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(">"))),
         "Content-Type: application/http; msgtype=response",
-        _named("Content-Length", (F.octet_length(http) + follows).cast("string")),
+        _named("Content-Length", (F.octet_length(http) + _payload_follows()).cast("string")),
     )
-    head = F.concat(header, F.lit("\r\n\r\n"), http)
-    return known.select("page_id", "hash", "url", "digest", head.alias("head"), (~revisit).alias("stored"), follows.alias("follows")).select(
-        "*", (F.octet_length("head") + F.col("follows") + len(RECORD_END)).cast("long").alias("bytes")).drop("follows")
+    return F.concat(header, F.lit("\r\n\r\n"), http)
+
+
+def _payload_follows() -> Column:
+    """Bytes of payload that a planned record holds."""
+    return F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
 
 
 def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -94,22 +100,23 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
     """
     spark = pages.sparkSession
     described = _described(pages)
-    records = materialize(plan_records(materialize(described.drop("html"))))
+    records = materialize(plan_records(described.drop("html")).withColumn(
+        "bytes", (F.octet_length(_head()) + _payload_follows() + len(RECORD_END)).cast("long")))
     archives = (records.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes + 1
     archive = F.pmod(F.xxhash64("page_id", "hash"), F.lit(archives)).alias("archive")
     order = ["page_id", "hash"]
-    heads = records.select(archive, *order, "head", "stored", "url", "digest", "bytes")
+    planned = records.select(archive, "*")
     ahead = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = heads.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
+    index = planned.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
         "offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
     index.write.parquet(f"{path}/offsets")
-    # A page and its record's head meet in the archive's task, where the sorted window pairs them.
+    # A payload and the plan of its record meet in the archive's task, where the sorted window pairs them.
     payloads = described.select(archive, *order, "html")
-    together = heads.select("archive", *order, "head", "stored").unionByName(payloads, allowMissingColumns=True)
+    together = planned.drop("bytes").unionByName(payloads, allowMissingColumns=True)
     payload = F.max("html").over(Window.partitionBy("archive", *order))
-    (together.repartition(F.col("archive")).withColumn("payload", payload).where("head IS NOT NULL")
+    (together.repartition(F.col("archive")).withColumn("payload", payload).where("digest IS NOT NULL")
      .sortWithinPartitions("archive", *order)
-     .select("archive", F.concat("head", F.when(F.col("stored"), F.col("payload")).otherwise("")).alias("value"))
+     .select("archive", F.concat(_head(), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")).alias("value"))
      .write.option("lineSep", RECORD_END).partitionBy("archive").text(f"{path}/archives"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
         "pathGlobFilter", "part-*").load(f"{path}/archives").select(
@@ -176,7 +183,9 @@ def read_records(selected: DataFrame) -> DataFrame:
                         ).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    return (selected.select("file", "offset", "length").repartition("file", stretch)
+    # Index rows are small, but what they stand for isn't: a set number of parts keeps Spark from joining them.
+    parts = (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return (selected.select("file", "offset", "length").repartition(parts, "file", stretch)
             .sortWithinPartitions("file", "offset").mapInPandas(fetch, RECORD_SCHEMA))
 
 
