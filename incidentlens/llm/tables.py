@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.session import shared_dir
+from incidentlens.session import new_output_dir
 
 
 def let_workers_import(spark: SparkSession) -> None:
@@ -25,13 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and go on from there.
+    """Write the rows to a compressed table in the shared folder and go on from there.
 
     What follows neither computes them again nor depends on an executor that
     may be lost.
     """
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    path = new_output_dir(rows.sparkSession, "steps")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def source_key(source: str | Column = "source") -> Column:
