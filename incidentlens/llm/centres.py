@@ -1,33 +1,33 @@
-"""Confirming near-copies among documents that share buckets.
-
-To hold every member of a bucket against every other takes the square of its
-size. Instead all are held against a centre, and those that it turns down
-against new centres from among themselves, each time more of them, until none
-are left. That leaves out pairs of a centre's copy and a document that the
-centre turned down. One minus the Jaccard similarity is a distance, so such a
-pair can only be alike if the document is not much farther from the centre
-than the copy is; those that can be are compared too.
+"""Links that join near-copies among documents that share buckets.
+
+All members of a bucket are held against one centre, as an original would be
+among its edited copies; that takes one comparison a member. Two documents
+that a centre turned down can still be alike, and so can one of them and a copy
+of the centre. Such pairs are compared in blocks, inside tasks: pairs are never
+rows, and a block returns only links that join what wasn't joined before.
+
+One minus the Jaccard similarity is a distance. So documents of a centre can
+only be alike if their distances to it differ by less than copies may be apart;
+others are not compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.llm.shingles import overlap, shingle_set
 from incidentlens.llm.tables import materialize
+from incidentlens.operators.components import components
 
-# Each time, a bucket gets so many times as many centres as before.
-GROWTH = 4
-# Spark finds up to 1,000 first rows of a group without gathering the group.
-CENTRES_AT_ONCE = 512
-# Documents of each side that a task compares at once, about.
-BLOCK = 500
+# What a task compares at once has about so many documents and shingles on each side.
+BLOCK_DOCUMENTS = 500
+BLOCK_SHINGLES = 2_000_000
+# Shingles whose presence is held in memory at once, for the documents of two blocks.
+COLUMNS = 8192
 
 
 def _sets(words: int):
@@ -47,100 +47,124 @@ def _jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def shingle_sets(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """The ``set`` of each document (``doc_id``) that is among the nodes."""
+    """The ``set`` of each text whose ``doc_id`` is among the nodes; ids with several texts have several."""
     named = nodes.select(F.col("node").alias("doc_id")).distinct()
-    return materialize(texts.join(named, "doc_id").dropDuplicates(["doc_id"]).select(
-        "doc_id", _sets(words)("text").alias("set")))
+    return materialize(
+        texts.join(named, "doc_id").withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"])
+        .select(F.col("doc_id").alias("node"), _sets(words)("text").alias("set")))
 
 
-def compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``jaccard`` to pairs of ``centre`` and ``node``, by the full shingle sets of the two."""
-    sets = shingle_sets(pairs.select(F.explode(F.array("centre", "node")).alias("node")), texts, words)
-    return materialize(
-        pairs.join(sets.select(F.col("doc_id").alias("centre"), F.col("set").alias("a")), "centre")
-        .join(sets.select(F.col("doc_id").alias("node"), F.col("set").alias("b")), "node")
+    judged = (
+        pairs.join(sets.select(F.col("node").alias("centre"), F.col("set").alias("a")), "centre")
+        .join(sets.select("node", F.col("set").alias("b")), "node")
         .select("centre", "node", F.arrow_udf(_jaccard, "double")("a", "b").alias("jaccard")))
+    return materialize(judged.groupBy("centre", "node").agg(F.max("jaccard").alias("jaccard")))
 
 
-def hold_against_centres(members: DataFrame, least: float, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pairs of ``centre`` and ``node`` with their ``jaccard``, until each member has a centre or is one.
+def held_against_centres(members: DataFrame) -> DataFrame:
+    """Distinct pairs of each ``node`` and the ``centre`` of a ``bucket`` it is in.
 
-    ``members`` has ``bucket``, ``node`` and ``weight``; the heaviest become
-    centres first, of equal ones the least. ``judge`` adds ``jaccard`` to pairs.
+    The centre is the member that meets most others in all its buckets; of
+    equal ones, the least.
     """
-    tried = members.sparkSession.createDataFrame([], "centre long, node long, jaccard double")
-    count = 1
-    first = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-    while True:
-        crowds = members.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = materialize(members.join(crowds, "bucket"))
-        if members.isEmpty():
-            return tried
-        centres = members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= count).groupBy(
-            "bucket").agg(F.collect_list("node").alias("centres"))
-        # Of two centres, one is held against the other.
-        met = materialize(
-            members.join(centres, "bucket").withColumn("leads", F.array_contains("centres", F.col("node")))
-            .withColumn("centre", F.explode(F.filter(
-                "centres", lambda c: (c < F.col("node")) | (~F.col("leads") & (c != F.col("node"))))))
-            .drop("centres"))
-        pairs = materialize(met.select("centre", "node").distinct().join(tried, ["centre", "node"], "left_anti"))
-        if not pairs.isEmpty():
-            tried = tried.unionByName(judge(pairs))
-        members = (met.where("NOT leads").join(tried, ["centre", "node"]).groupBy("bucket", "node", "weight")
-                   .agg(F.max("jaccard").alias("best")).where(F.col("best") < least).drop("best"))
-        count = min(GROWTH * count, CENTRES_AT_ONCE)
-
-
-def _alike_in_blocks(least: float):
-    def search(copies: pd.DataFrame, refused: pd.DataFrame) -> pd.DataFrame:
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowded = materialize(members.join(crowds, "bucket"))
+    weights = crowded.groupBy("node").agg((-F.sum("crowd")).alias("lightness"))
+    centres = crowded.join(weights, "node").groupBy("bucket").agg(F.min(F.struct("lightness", "node")).alias("first"))
+    return materialize(crowded.join(centres, "bucket").select(F.col("first.node").alias("centre"), "node")
+                       .where("centre <> node").distinct())
+
+
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``a`` shares with each of ``b``."""
+    both = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    sides = []
+    for sets in (a, b):
+        rows, hashes = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        at = np.searchsorted(both, hashes)
+        held = np.flatnonzero(both[np.minimum(at, len(both) - 1)] == hashes) if len(both) else at[:0]
+        held = held[np.argsort(at[held], kind="stable")]
+        sides.append((rows[held], at[held]))
+    counts = np.zeros((len(a), len(b)))
+    for start in range(0, len(both), COLUMNS):
+        present = []
+        for sets, (rows, at) in zip((a, b), sides, strict=True):
+            low, high = np.searchsorted(at, (start, start + COLUMNS))
+            table = np.zeros((len(sets), min(COLUMNS, len(both) - start)), np.float32)
+            table[rows[low:high], at[low:high] - start] = 1
+            present.append(table)
+        counts += present[0] @ present[1].T
+    return counts
+
+
+def _joining_links(least: float):
+    def search(looking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(copies) and len(refused):
-            copies = copies.sort_values("node")
-            ids, sets = copies["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in copies["set"]]
-            sizes, hashes = np.array([len(s) for s in sets]), np.concatenate(sets)
-            starts = np.cumsum(sizes) - sizes
-            for node, held in zip(refused["node"], refused["set"], strict=True):
-                held = np.frombuffer(held, np.uint64)
-                found = held[np.minimum(np.searchsorted(held, hashes), len(held) - 1)] == hashes
-                shared = np.add.reduceat(found, starts, dtype=np.int64)
-                jaccard = shared / (sizes + len(held) - shared)
-                alike = np.flatnonzero((jaccard >= least) & (ids != node))
-                if len(alike):
-                    out.append((ids[alike[0]], node, jaccard[alike[0]]))
+        if len(looking) and len(held):
+            a, b = ([np.frombuffer(s, np.uint64) for s in side["set"]] for side in (looking, held))
+            shared = shared_counts(a, b)
+            jaccard = shared / (np.array([len(s) for s in a])[:, None] + [len(s) for s in b] - shared)
+            ids = held["node"].to_numpy()
+            own, groups = looking["component"].to_numpy(copy=True), held["component"].to_numpy(copy=True)
+            for i, node in enumerate(looking["node"]):
+                alike = np.flatnonzero((jaccard[i] >= least) & (groups != own[i]))
+                joined, first = np.unique(groups[alike], return_index=True)
+                out += [(ids[j], node, jaccard[i, j]) for j in alike[first]]
+                into = own[i]
+                own[np.isin(own, joined)] = into
+                groups[np.isin(groups, joined)] = into
         return pd.DataFrame(out, columns=["centre", "node", "jaccard"])
 
     return search
 
 
-def copies_beside_centres(tried: DataFrame, refused: DataFrame, texts: DataFrame, words: int,
-                          least: float) -> DataFrame:
-    """Documents in ``refused`` (``node``) that are alike with a copy of their centre: the least such (``centre``).
+def links_beside_centres(tried: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links among the documents of each centre that join components which ``tried`` leaves apart.
 
-    ``refused`` has rows of ``tried``, which comes from :func:`hold_against_centres`.
-    Both sides are dealt into blocks, and each block of one meets each of the
-    other, so that pairs are never written out. Returns ``jaccard`` as well.
+    ``tried`` has ``centre``, ``node`` and ``jaccard``. Documents lie in rings
+    around their centre, as wide as copies may be apart, so those that are apart
+    from it look into three rings. Both sides of a ring are dealt into blocks.
     """
-    farthest = 1 - least + 1e-9
-    refused = materialize(refused.where(F.col("jaccard") >= 1 - 2 * farthest).select(
-        F.col("centre").alias("between"), "node"))
-    copies = materialize(tried.where(F.col("jaccard") >= least).select(F.col("centre").alias("between"), "node")
-                         .join(refused.select("between").distinct(), "between"))
-    sets = shingle_sets(copies.select("node").unionByName(refused.select("node")), texts, words)
+    found = components(tried.where(F.col("jaccard") >= least).select(F.col("centre").alias("a"), F.col("node").alias("b")))
+    of_centre = found.select(F.col("node").alias("centre"), F.col("component").alias("around"))
+    around = materialize(
+        tried.join(found, "node", "left").join(of_centre, "centre", "left").select(
+            "centre", "node", F.floor(F.col("jaccard") / (1 - least + 1e-9)).alias("ring"),
+            F.coalesce("component", "node").alias("component"), F.coalesce("around", "centre").alias("around")))
+    looking = around.where("component <> around").withColumn("ring", F.explode(F.expr("sequence(ring - 1, ring + 1)")))
+    key = ["centre", "ring"]
+    sizes = sets.groupBy("node").agg(F.max(F.length("set") / 8).alias("n_shingles"))
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("between").agg((F.floor(F.count("*") / BLOCK) + 1).alias(name))
+        full = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+        return side.join(sizes, "node").groupBy(*key).agg(
+            (F.floor(full) + 1).alias(name), F.min("node").alias(f"{name}_first"), F.max("node").alias(f"{name}_last"))
 
-    dealt = blocks(copies, "copy_blocks").join(blocks(refused, "refused_blocks"), "between")
+    dealt = materialize(
+        blocks(looking, "looking").join(blocks(around, "held"), key)
+        .where("least(looking_first, held_first) < greatest(looking_last, held_last)").select(*key, "looking", "held"))
 
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.join(dealt, "between").withColumn(own, F.pmod(F.xxhash64("node"), own))
+    def deal(side: DataFrame, own: str, other: str):
+        return (side.join(dealt, key).withColumn(own, F.pmod(F.xxhash64("node"), own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
-                .join(sets.withColumnRenamed("doc_id", "node"), "node")
+                .join(sets, "node")
                 # New columns, since both sides come from one table.
-                .select(*(F.col(c).alias(c) for c in ("between", "copy_blocks", "refused_blocks", "node", "set")))
-                .groupBy("between", "copy_blocks", "refused_blocks"))
+                .select(*(F.col(c).alias(c) for c in (*key, "looking", "held", "node", "component", "set")))
+                .groupBy(*key, "looking", "held"))
 
-    return deal(copies, "copy_blocks", "refused_blocks").cogroup(
-        deal(refused, "refused_blocks", "copy_blocks")).applyInPandas(
-        _alike_in_blocks(least), "centre long, node long, jaccard double")
+    return materialize(deal(looking, "looking", "held").cogroup(deal(around, "held", "looking")).applyInPandas(
+        _joining_links(least), "centre long, node long, jaccard double"))
+
+
+def joining_links(members: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
+    """Links (``centre``, ``node``, ``jaccard``) over which all that share a bucket and are alike are connected.
+
+    ``members`` has ``bucket`` and ``node``, the ``doc_id`` of a text. Documents
+    are alike if the Jaccard similarity of their sets of ``words``-word shingles is at ``least`` so much.
+    """
+    pairs = held_against_centres(members)
+    sets = shingle_sets(pairs.select(F.explode(F.array("centre", "node")).alias("node")), texts, words)
+    tried = compare(pairs, sets)
+    return tried.where(F.col("jaccard") >= least).unionByName(links_beside_centres(tried, sets, least))

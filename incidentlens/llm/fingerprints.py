@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.centres import compare, copies_beside_centres, hold_against_centres
+from incidentlens.llm.centres import compare, joining_links, shingle_sets
 from incidentlens.llm.shingles import shingle_set
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
 
@@ -77,10 +77,9 @@ def matching_documents(documents: DataFrame, least: float = LEAST_JACCARD) -> Da
     """Documents beside an earlier one that they nearly copy: ``doc_id``, ``match_id``, ``jaccard``.
 
     Documents of equal fingerprint form a class, known by its least id; bands
-    of the fingerprint put classes into buckets. Each is held against the
-    least of its bucket; those that it turns down are held against others,
-    until each has a match or none in its buckets. The Jaccard similarity of
-    the full shingle sets decides. Documents without words or id match none.
+    of the fingerprint put classes into buckets. Of a group of near-copies,
+    enough matches are returned to connect it, not every pair. The Jaccard similarity
+    of the full shingle sets decides. Documents without words or id match none.
     """
     let_workers_import(documents.sparkSession)
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -88,15 +87,13 @@ def matching_documents(documents: DataFrame, least: float = LEAST_JACCARD) -> Da
     printed = materialize(texts.select("doc_id", fingerprint("text").alias("print")).where(F.col("print") != wordless))
     classes = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("node")))
     members = classes.select("node", F.posexplode(_bands("print")).alias("band", "part")).select(
-        "node", F.xxhash64("band", "part").alias("bucket"), F.lit(0).cast("long").alias("weight"))
-    tried = hold_against_centres(members, least, lambda pairs: compare(pairs, texts, WORDS))
-    matched = tried.where(F.col("jaccard") >= least)
-    refused = tried.where(F.col("jaccard") < least).join(matched.select("node").distinct(), "node", "left_anti")
-    beside = copies_beside_centres(tried, refused, texts, WORDS, least).where("centre < node")
+        "node", F.xxhash64("band", "part").alias("bucket"))
     copies = printed.join(classes, "print").where("doc_id > node").select(
         F.col("node").alias("centre"), F.col("doc_id").alias("node")).distinct()
-    return (matched.unionByName(beside).unionByName(compare(copies, texts, WORDS)).where(F.col("jaccard") >= least)
-            .select(F.col("node").alias("doc_id"), F.col("centre").alias("match_id"), "jaccard").distinct())
+    sets = shingle_sets(copies.select(F.explode(F.array("centre", "node")).alias("node")), texts, WORDS)
+    links = joining_links(members, texts, WORDS, least).unionByName(compare(copies, sets).where(F.col("jaccard") >= least))
+    return links.select(F.greatest("centre", "node").alias("doc_id"), F.least("centre", "node").alias("match_id"),
+                        "jaccard").distinct()
 
 
 def with_next(rows: DataFrame, key: str, value: str, derived: dict[str, Column]) -> DataFrame:

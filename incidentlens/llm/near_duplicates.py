@@ -8,9 +8,8 @@ that agree on a band of bins share a bucket.
 In a bucket, every document is proposed as a copy of one: the member that
 shares most buckets with others, as an original does among its edited copies.
 So candidates grow with the number of documents and not with its square.
-Documents that their bucket's centre turns down get new centres from among
-themselves, until none are left, and are held against the centre's copies
-where they can resemble one. Full shingle sets decide.
+Those that the centre turns down are compared in blocks with what can resemble
+them. Full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -23,15 +22,16 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm.centres import compare, copies_beside_centres, hold_against_centres
+from incidentlens.llm.centres import joining_links
 from incidentlens.llm.shingles import scramble, shingle_set
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
 from incidentlens.operators.components import components
 
 WORDS = 5
 PERCENT_ALIKE = 80
-BANDS = 30
-BINS_PER_BAND = 5
+# Documents of similarity 0.85 share a bucket but for one pair in a million, of 0.8 but for one in 5,000; of 0.5, a quarter do.
+BANDS = 36
+BINS_PER_BAND = 7
 BINS = BANDS * BINS_PER_BAND
 BORROWING = 512
 
@@ -82,21 +82,6 @@ def _sketch(words: int):
     return F.arrow_udf(sketch, SKETCH)
 
 
-def _weighed(members: DataFrame) -> DataFrame:
-    """Members with the ``weight`` of their node: how many others it meets in all its buckets."""
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    crowded = materialize(members.join(crowds, "bucket"))
-    return crowded.drop("crowd").join(crowded.groupBy("node").agg(F.sum("crowd").alias("weight")), "node")
-
-
-def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of ``centre`` and ``node`` that are in different components."""
-    of_centre = found.select(F.col("node").alias("centre"), F.col("component").alias("_a"))
-    of_node = found.select("node", F.col("component").alias("_b"))
-    return pairs.join(of_centre, "centre", "left").join(of_node, "node", "left").where(
-        F.coalesce("_a", "centre") != F.coalesce("_b", "node")).drop("_a", "_b")
-
-
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT_ALIKE) -> DataFrame:
     """The group of near-copies of every document.
 
@@ -118,20 +103,8 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     members = classes.select("node", F.explode("buckets").alias("bucket"))
     links = sketched.where("n_shingles > 0").join(classes, "set_digest").where("doc_id > node").select(
         F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    least = percent / 100
-
-    def judge(pairs: DataFrame) -> DataFrame:
-        return compare(pairs, texts, words)
-
-    def alike(judged: DataFrame) -> DataFrame:
-        return judged.where(F.col("jaccard") >= least).select(F.col("centre").alias("a"), F.col("node").alias("b"))
-
-    tried = hold_against_centres(_weighed(members), least, judge)
-    found = components(links.unionByName(alike(tried)))
-    refused = _apart(tried.where(F.col("jaccard") < least), found)
-    rest = materialize(alike(copies_beside_centres(tried, refused, texts, words, least)))
-    if not rest.isEmpty():
-        found = components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(rest))
+    alike = joining_links(members, texts, words, percent / 100)
+    found = components(links.unionByName(alike.select(F.col("centre").alias("a"), F.col("node").alias("b"))))
     return sketched.join(found, sketched.doc_id == found.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
