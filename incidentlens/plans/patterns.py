@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km, is_located, km_units
@@ -13,6 +16,8 @@ from incidentlens.sources.extracts import load_incidents
 
 SERIES_KM = 0.2
 SERIES_DAYS = 7
+NEAR_METRES = (100, 200, 300, 400)
+NEAR_DAYS = (7, 14, 21, 28)
 
 
 # -- series ---------------------------------------------------------------------
@@ -45,8 +50,7 @@ def _links_between(runs: DataFrame, km: float, days: int) -> DataFrame:
     apart; each run looks into the cubes within its reach.
     """
     reach = (km + 0.0001) / EARTH_RADIUS_KM
-    up, around = F.radians("lat"), F.radians("lon")
-    on_sphere = {"x": F.cos(up) * F.cos(around), "y": F.cos(up) * F.sin(around), "z": F.sin(up)}
+    on_sphere = _on_sphere()
     placed = materialize(runs.select("*", *(c.alias(axis) for axis, c in on_sphere.items())))
     cells = placed.select("*", *(F.floor(F.col(axis) / (4 * reach)).alias(f"cell_{axis}") for axis in on_sphere))
     looks = placed.select("crm_cd", *(F.col(c).alias(f"of_{c}") for c in ("report", "lat", "lon", "first", "last")), *on_sphere)
@@ -86,6 +90,82 @@ def crime_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_reports(load_incidents(spark, data_dir))
 
 
+# -- near repeats ---------------------------------------------------------------
+
+def _on_sphere() -> dict[str, Column]:
+    up, around = F.radians("lat"), F.radians("lon")
+    return {"x": F.cos(up) * F.cos(around), "y": F.cos(up) * F.sin(around), "z": F.sin(up)}
+
+
+def _pairs_nearby(counted: DataFrame) -> DataFrame:
+    """Pairs of reports of a crime by how far apart they are: ``crm_cd``, ``within_m``, ``pairs``.
+
+    ``counted`` has ``crm_cd``, ``lat``, ``lon`` and the number ``n`` of reports
+    there. If it has ``date_occ`` too, only pairs at most four weeks apart
+    count, by ``within_days`` as well. Each row lies in one cell of space (and
+    time) and looks into those within its reach, so it meets every other twice.
+    """
+    reach = (NEAR_METRES[-1] / 1000 + 0.0001) / EARTH_RADIUS_KM
+    axes = {axis: (c, reach) for axis, c in _on_sphere().items()}
+    if "date_occ" in counted.columns:
+        axes["t"] = F.unix_date("date_occ"), NEAR_DAYS[-1]
+    keys = [c for c in counted.columns if c not in ("crm_cd", "n")]
+    placed = materialize(counted.select("*", *(c.alias(axis) for axis, (c, _) in axes.items())))
+    held = placed.select("crm_cd", *keys, "n", *(F.floor(F.col(axis) / (4 * far)).alias(f"cell_{axis}")
+                                                 for axis, (_, far) in axes.items()))
+    looks = placed.select("crm_cd", *(F.col(c).alias(f"of_{c}") for c in (*keys, "n")), *axes)
+    for axis, (_, far) in axes.items():
+        ends = [F.floor((F.col(axis) + side * far) / (4 * far)) for side in (-1, 1)]
+        looks = looks.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
+    units = km_units(haversine_km("lat", "lon", "of_lat", "of_lon"))
+    bands = {"within_m": F.when(units == 0, 0).otherwise(_band(units / 10, NEAR_METRES))}
+    if "t" in axes:
+        bands["within_days"] = _band(F.abs(F.date_diff("date_occ", "of_date_occ")), NEAR_DAYS)
+    same = reduce(and_, (F.col(c) == F.col(f"of_{c}") for c in keys))
+    met = held.join(looks.drop(*axes), ["crm_cd", *(f"cell_{axis}" for axis in axes)]).select(
+        "crm_cd", *(c.alias(name) for name, c in bands.items()),
+        (F.col("n") * (F.col("of_n") - same.cast("int"))).alias("twice"))
+    return met.dropna(subset=list(bands)).groupBy("crm_cd", *bands).agg((F.expr("sum(twice) div 2")).alias("pairs"))
+
+
+def _band(value: Column, ends: tuple[int, ...]) -> Column:
+    """The least of ``ends`` that the value doesn't exceed, or NULL."""
+    return F.coalesce(*(F.when(value <= end, end) for end in ends))
+
+
+def near_repeats(incidents: DataFrame) -> DataFrame:
+    """The Knox table of each crime among ``incidents``; see ``near_repeat_effect``."""
+    reports = incidents.where(is_located() & F.col("date_occ").isNotNull()).groupBy("dr_no").agg(
+        F.min(F.struct("date_occ", "crm_cd", "lat", "lon")).alias("report")).select("report.*")
+    dated = materialize(reports.groupBy("crm_cd", "lat", "lon", "date_occ").agg(F.count("*").alias("n")))
+    nearby = _pairs_nearby(dated.groupBy("crm_cd", "lat", "lon").agg(F.sum("n").alias("n")))
+    days = dated.groupBy("crm_cd", "date_occ").agg(F.sum("n").alias("n"))
+    later = days.select("crm_cd", F.explode(F.sequence(F.lit(0), F.lit(NEAR_DAYS[-1]))).alias("after"), "date_occ",
+                        F.col("n").alias("of_n")).withColumn("date_occ", F.expr("date_add(date_occ, after)"))
+    pairs = F.when(F.col("after") == 0, F.expr("n * (n - 1) div 2")).otherwise(F.col("n") * F.col("of_n"))
+    soon = days.join(later, ["crm_cd", "date_occ"]).groupBy("crm_cd", _band(F.col("after"), NEAR_DAYS).alias("within_days")).agg(
+        F.sum(pairs).alias("soon"))
+    every = days.groupBy("crm_cd").agg(F.sum("n").alias("n")).select("crm_cd", F.expr("n * (n - 1) div 2").alias("every"))
+    expected = F.col("nearby").cast("double") * F.col("soon") / F.col("every")
+    return (
+        nearby.withColumnRenamed("pairs", "nearby").join(soon, "crm_cd").join(every, "crm_cd")
+        .where("nearby > 0 AND soon > 0").join(_pairs_nearby(dated), ["crm_cd", "within_m", "within_days"], "left")
+        .select("crm_cd", "within_m", "within_days", F.coalesce("pairs", F.lit(0)).alias("pair_count"),
+                expected.alias("expected_count"))
+        .withColumn("ratio", F.col("pair_count") / F.col("expected_count")))
+
+
+def near_repeat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime, how much likelier another one is nearby soon afterwards than chance would have it.
+
+    Pairs of reports of a crime are counted by distance and by days between
+    them. Were place and time unrelated, both bands together would hold the
+    expected number. Reports at one point, or of one day, are counted before
+    they are paired, and pairs far apart are never made.
+    """
+    return near_repeats(load_incidents(spark, data_dir))
+
+
 # -- hotspots -------------------------------------------------------------------
 
 def hotspot_scores(cells: DataFrame) -> DataFrame:
@@ -189,3 +269,18 @@ SELECT a.code AS mocode_a, b.code AS mocode_b, CAST(count(*) AS BIGINT) AS repor
        count(*) * (SELECT count(DISTINCT dr_no) FROM c) / (any_value(ka.n) * any_value(kb.n)) AS lift
 FROM c a JOIN c b ON a.dr_no = b.dr_no AND a.code < b.code JOIN k ka ON ka.code = a.code JOIN k kb ON kb.code = b.code
 GROUP BY 1, 2"""
+
+NEAR_REPEAT_EFFECT_DUCKDB = f"""{_INC},
+r AS (SELECT dr_no, min((date_occ, crm_cd, lat, lon)) AS r FROM inc WHERE {check_sql.LOCATED} AND date_occ IS NOT NULL GROUP BY 1),
+p AS (SELECT dr_no, r[1] AS d, r[2] AS crm_cd, r[3] AS lat, r[4] AS lon FROM r),
+q AS (SELECT a.crm_cd, {check_sql.km_units('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS u, abs(a.d - b.d) AS days
+      FROM p a JOIN p b ON a.crm_cd = b.crm_cd AND a.dr_no < b.dr_no),
+b AS (SELECT crm_cd, CASE WHEN u = 0 THEN 0 WHEN u <= 4000 THEN CAST(ceil(u / 1000) * 100 AS INTEGER) END AS within_m,
+             CASE WHEN days <= 7 THEN 7 WHEN days <= 28 THEN CAST(ceil(days / 7) * 7 AS INTEGER) END AS within_days FROM q),
+m AS (SELECT crm_cd, within_m, count(*) AS n FROM b WHERE within_m IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT crm_cd, within_days, count(*) AS n FROM b WHERE within_days IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT crm_cd, count(*) AS n FROM b GROUP BY 1),
+k AS (SELECT crm_cd, within_m, within_days, count(*) AS n FROM b GROUP BY 1, 2, 3)
+SELECT crm_cd, within_m, within_days, CAST(coalesce(k.n, 0) AS BIGINT) AS pair_count,
+       CAST(m.n AS DOUBLE) * t.n / e.n AS expected_count, coalesce(k.n, 0) / (CAST(m.n AS DOUBLE) * t.n / e.n) AS ratio
+FROM m JOIN t USING (crm_cd) JOIN e USING (crm_cd) LEFT JOIN k USING (crm_cd, within_m, within_days)"""

@@ -6,13 +6,15 @@ read back, so the result shows the stored table and not the in-memory plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incidentlens.functions.parsing import us_date
 from incidentlens.plans import check_sql
+from incidentlens.schemas import INCIDENT_NAMES
 from incidentlens.session import job_dir, new_output_dir
 from incidentlens.sources.csv_text import read_extract_csv, write_extract
-from incidentlens.sources.extracts import EARLY_EXTRACT, RECENT_EXTRACT, load_incidents
+from incidentlens.sources.extracts import EARLY_EXTRACT, RECENT_EXTRACT, load_incidents, raw_incidents
 from incidentlens.sources.sinks import write_table
 
 # Columns of the current-state table kept by the upsert job, key first.
@@ -92,6 +94,37 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(f"{base}/v1")
 
 
+def report_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each report among raw extract rows, with all columns and its validity.
+
+    Of a report's rows of one report date the greatest counts, so neither
+    repeated rows nor their order change anything. A version begins where any
+    column but the report date differs from the row before.
+    """
+    watched = [c for c in INCIDENT_NAMES if c not in ("dr_no", "date_rptd")]
+    daily = rows.groupBy("dr_no", us_date("date_rptd").alias("valid_from")).agg(
+        F.max(F.struct(*INCIDENT_NAMES[1:])).alias("held"))
+    along = Window.partitionBy("dr_no").orderBy(F.asc_nulls_first("valid_from"))
+    before = daily.withColumns({"before": F.lag("held").over(along), "place": F.row_number().over(along)})
+    changes = F.concat_ws(",", *(F.when(~F.col(f"held.{c}").eqNullSafe(F.col(f"before.{c}")), c) for c in watched))
+    begun = before.withColumn("changed_columns", F.when(F.col("place") == 1, "").otherwise(changes)).where(
+        "place = 1 OR changed_columns <> ''")
+    return begun.select(
+        "dr_no", F.row_number().over(along).alias("version"), "valid_from", F.lead("valid_from").over(along).alias("valid_to"),
+        "changed_columns", *(F.col(f"held.{c}").alias(c) for c in INCIDENT_NAMES[1:]))
+
+
+def report_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep every version of each report as later extracts correct it.
+
+    Writes the history table and returns from it when each version held and
+    what it changed.
+    """
+    path = output or new_output_dir(spark, "report_history")
+    write_table(report_versions(raw_incidents(spark, data_dir)), path)
+    return spark.read.parquet(path).select("dr_no", "version", "valid_from", "valid_to", "status", "changed_columns")
+
+
 # DuckDB statements of the same results over the raw tables, for tests.
 _INC = f"WITH inc AS ({check_sql.TYPED_INCIDENTS})"
 
@@ -103,3 +136,17 @@ CSV_EXTRACT_ROUNDTRIP_DUCKDB = f"""{_INC}
 SELECT dr_no, date_rptd, date_occ, time_occ, area, NULLIF(crm_cd_desc, '') AS crm_cd_desc,
        NULLIF(premis_desc, '') AS premis_desc, NULLIF(location, '') AS location, lat, lon
 FROM inc"""
+
+_RAW = ", ".join(check_sql.INCIDENT_COLUMNS)
+_WATCHED = [c for c in check_sql.INCIDENT_COLUMNS if c not in ("dr_no", "date_rptd")]
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _WATCHED)
+_GREATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in check_sql.INCIDENT_COLUMNS)
+
+REPORT_HISTORY_DUCKDB = f"""WITH a AS (SELECT *, {check_sql.us_date('date_rptd')} AS valid_from FROM
+  (SELECT {_RAW} FROM crimes_2010_2019 UNION ALL SELECT {_RAW} FROM crimes_2020_on)),
+d AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY dr_no, valid_from ORDER BY {_GREATEST_FIRST}) = 1),
+c AS (SELECT dr_no, valid_from, status, row_number() OVER w AS place, concat_ws(',', {_CHANGES}) AS changes FROM d
+      WINDOW w AS (PARTITION BY dr_no ORDER BY valid_from NULLS FIRST))
+SELECT dr_no, CAST(row_number() OVER w AS INTEGER) AS version, valid_from, lead(valid_from) OVER w AS valid_to, status,
+       CASE WHEN place = 1 THEN '' ELSE changes END AS changed_columns
+FROM c WHERE place = 1 OR changes <> '' WINDOW w AS (PARTITION BY dr_no ORDER BY valid_from NULLS FIRST)"""

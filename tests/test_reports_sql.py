@@ -12,6 +12,7 @@ from incidentlens.plans import (
     catalog,
     demographics,
     distances,
+    outlook,
     patterns,
     periods,
     places,
@@ -85,6 +86,10 @@ CASES = [
     (patterns.crime_series, patterns.CRIME_SERIES_DUCKDB),
     (patterns.hotspot_scores_by_year, patterns.HOTSPOT_SCORES_BY_YEAR_DUCKDB),
     (patterns.mocode_pairs, patterns.MOCODE_PAIRS_DUCKDB),
+    (patterns.near_repeat_effect, patterns.NEAR_REPEAT_EFFECT_DUCKDB),
+    (outlook.incident_forecast, outlook.INCIDENT_FORECAST_DUCKDB),
+    (outlook.late_report_estimate, outlook.LATE_REPORT_ESTIMATE_DUCKDB),
+    (storage.report_history, storage.REPORT_HISTORY_DUCKDB),
     (summary.incident_cube, summary.INCIDENT_CUBE_DUCKDB),
     (storage.write_incidents_by_year, storage.WRITE_INCIDENTS_BY_YEAR_DUCKDB),
     (storage.csv_extract_roundtrip, storage.CSV_EXTRACT_ROUNDTRIP_DUCKDB),
