@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.tables import let_workers_import, materialize, read_table
+from incidentlens.llm.tables import let_workers_import, read_table
 from incidentlens.session import new_output_dir
 
 # Payloads from this size on are stored once; later copies refer to the first.
 SHARED_FROM_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
+# What a record has besides its payload, about.
+HEAD_BYTES = 500
 RECORD_END = "\r\n\r\n"
 # Ranges closer than this are read together, up to so much at once.
 GAP_BYTES = 64 << 10
@@ -100,19 +102,19 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
     """
     spark = pages.sparkSession
     described = _described(pages)
-    records = materialize(plan_records(described.drop("html")).withColumn(
-        "bytes", (F.octet_length(_head()) + _payload_follows() + len(RECORD_END)).cast("long")))
-    archives = (records.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes + 1
-    archive = F.pmod(F.xxhash64("page_id", "hash"), F.lit(archives)).alias("archive")
+    total = described.agg(F.sum(F.col("payload_bytes") + HEAD_BYTES)).first()[0] or 0
+    archive = F.pmod(F.xxhash64("page_id", "hash"), F.lit(total // archive_bytes + 1)).alias("archive")
     order = ["page_id", "hash"]
-    planned = records.select(archive, "*")
     ahead = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = planned.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
+    index = plan_records(described.drop("html")).select("*", archive).withColumn(
+        "length", (F.octet_length(_head()) + _payload_follows() + len(RECORD_END)).cast("long")).withColumn(
         "offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
-    index.write.parquet(f"{path}/offsets")
+    # The index is also the plan that the records are written by.
+    index.write.option("compression", "zstd").parquet(f"{path}/offsets")
+    planned = spark.read.schema(index.schema).parquet(f"{path}/offsets").drop("length", "offset")
     # A payload and the plan of its record meet in the archive's task, where the sorted window pairs them.
     payloads = described.select(archive, *order, "html")
-    together = planned.drop("bytes").unionByName(payloads, allowMissingColumns=True)
+    together = planned.unionByName(payloads, allowMissingColumns=True)
     payload = F.max("html").over(Window.partitionBy("archive", *order))
     (together.repartition(F.col("archive")).withColumn("payload", payload).where("digest IS NOT NULL")
      .sortWithinPartitions("archive", *order)
