@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km, is_located, km_units
+from incidentlens.llm.tables import let_workers_import
+from incidentlens.operators.close_pairs import count_close_pairs
 from incidentlens.operators.components import components
 from incidentlens.plans import check_sql
 from incidentlens.session import materialize
@@ -18,6 +18,8 @@ SERIES_KM = 0.2
 SERIES_DAYS = 7
 NEAR_METRES = (100, 200, 300, 400)
 NEAR_DAYS = (7, 14, 21, 28)
+# Width of the cubes in which near repeats are counted, in times their reach.
+CUBE = 16
 
 
 # -- series ---------------------------------------------------------------------
@@ -97,35 +99,40 @@ def _on_sphere() -> dict[str, Column]:
     return {"x": F.cos(up) * F.cos(around), "y": F.cos(up) * F.sin(around), "z": F.sin(up)}
 
 
-def _pairs_nearby(counted: DataFrame) -> DataFrame:
-    """Pairs of reports of a crime by how far apart they are: ``crm_cd``, ``within_m``, ``pairs``.
+def _pairs_nearby(dated: DataFrame) -> DataFrame:
+    """Pairs of reports of a crime by how far apart they are: ``crm_cd``, ``within_m``, ``within_days``, ``pairs``.
 
-    ``counted`` has ``crm_cd``, ``lat``, ``lon`` and the number ``n`` of reports
-    there. If it has ``date_occ`` too, only pairs at most four weeks apart
-    count, by ``within_days`` as well. Each row lies in one cell of space (and
-    time) and looks into those within its reach, so it meets every other twice.
+    ``dated`` has the number ``n`` of reports of a crime at a point on a day. Rows
+    without ``within_days`` count pairs whatever their dates. Space is dealt out in
+    cubes. Each row goes to its own, its home, and to those within its reach, so that
+    every pair is met twice: by each of its reports at home.
     """
+    let_workers_import(dated.sparkSession)
     reach = (NEAR_METRES[-1] / 1000 + 0.0001) / EARTH_RADIUS_KM
-    axes = {axis: (c, reach) for axis, c in _on_sphere().items()}
-    if "date_occ" in counted.columns:
-        axes["t"] = F.unix_date("date_occ"), NEAR_DAYS[-1]
-    keys = [c for c in counted.columns if c not in ("crm_cd", "n")]
-    placed = materialize(counted.select("*", *(c.alias(axis) for axis, (c, _) in axes.items())))
-    held = placed.select("crm_cd", *keys, "n", *(F.floor(F.col(axis) / (4 * far)).alias(f"cell_{axis}")
-                                                 for axis, (_, far) in axes.items()))
-    looks = placed.select("crm_cd", *(F.col(c).alias(f"of_{c}") for c in (*keys, "n")), *axes)
-    for axis, (_, far) in axes.items():
-        ends = [F.floor((F.col(axis) + side * far) / (4 * far)) for side in (-1, 1)]
-        looks = looks.withColumn(f"cell_{axis}", F.explode(F.sequence(*ends)))
-    units = km_units(haversine_km("lat", "lon", "of_lat", "of_lon"))
-    bands = {"within_m": F.when(units == 0, 0).otherwise(_band(units / 10, NEAR_METRES))}
-    if "t" in axes:
-        bands["within_days"] = _band(F.abs(F.date_diff("date_occ", "of_date_occ")), NEAR_DAYS)
-    same = reduce(and_, (F.col(c) == F.col(f"of_{c}") for c in keys))
-    met = held.join(looks.drop(*axes), ["crm_cd", *(f"cell_{axis}" for axis in axes)]).select(
-        "crm_cd", *(c.alias(name) for name, c in bands.items()),
-        (F.col("n") * (F.col("of_n") - same.cast("int"))).alias("twice"))
-    return met.dropna(subset=list(bands)).groupBy("crm_cd", *bands).agg((F.expr("sum(twice) div 2")).alias("pairs"))
+    cubes, home = [], F.lit(True)
+    rows = dated.where("crm_cd IS NOT NULL").select(
+        "crm_cd", "lat", "lon", F.unix_date("date_occ").alias("day"), "n", *(c.alias(axis) for axis, c in _on_sphere().items()))
+    for axis in _on_sphere():
+        low, own, high = (F.floor((F.col(axis) + side * reach) / (CUBE * reach)) for side in (-1, 0, 1))
+        rows = rows.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
+        home &= F.col(f"cube_{axis}") == own
+        cubes.append(f"cube_{axis}")
+
+    def count(reports: pa.Table) -> pa.Table:
+        near, soon = count_close_pairs(*(reports[c].to_numpy() for c in ("lat", "lon", "day", "n", "home")),
+                                       [0, *(10 * m for m in NEAR_METRES)], list(NEAR_DAYS))
+        found = [(m, d, int(twice)) for m, any_day, by_days in zip((0, *NEAR_METRES), near, soon, strict=True)
+                 for d, twice in zip((None, *NEAR_DAYS), (any_day, *by_days), strict=True) if twice]
+        metres, days, pairs = zip(*found, strict=True) if found else ((), (), ())
+        return pa.table({"crm_cd": pa.array(reports["crm_cd"].to_pylist()[:1] * len(found), pa.int32()),
+                         "within_m": pa.array(metres, pa.int32()), "within_days": pa.array(days, pa.int32()),
+                         "twice": pa.array(pairs, pa.int64())})
+
+    # Rows are small, but comparing them isn't: a set number of parts keeps Spark from joining them.
+    parts = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.select("crm_cd", *cubes, "lat", "lon", "day", "n", home.alias("home")).repartition(parts, "crm_cd", *cubes)
+            .groupBy("crm_cd", *cubes).applyInArrow(count, "crm_cd int, within_m int, within_days int, twice long")
+            .groupBy("crm_cd", "within_m", "within_days").agg(F.expr("sum(twice) div 2").alias("pairs")))
 
 
 def _band(value: Column, ends: tuple[int, ...]) -> Column:
@@ -138,7 +145,8 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     reports = incidents.where(is_located() & F.col("date_occ").isNotNull()).groupBy("dr_no").agg(
         F.min(F.struct("date_occ", "crm_cd", "lat", "lon")).alias("report")).select("report.*")
     dated = materialize(reports.groupBy("crm_cd", "lat", "lon", "date_occ").agg(F.count("*").alias("n")))
-    nearby = _pairs_nearby(dated.groupBy("crm_cd", "lat", "lon").agg(F.sum("n").alias("n")))
+    close = materialize(_pairs_nearby(dated))
+    nearby = close.where("within_days IS NULL").drop("within_days")
     days = dated.groupBy("crm_cd", "date_occ").agg(F.sum("n").alias("n"))
     later = days.select("crm_cd", F.explode(F.sequence(F.lit(0), F.lit(NEAR_DAYS[-1]))).alias("after"), "date_occ",
                         F.col("n").alias("of_n")).withColumn("date_occ", F.expr("date_add(date_occ, after)"))
@@ -149,7 +157,7 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     expected = F.col("nearby").cast("double") * F.col("soon") / F.col("every")
     return (
         nearby.withColumnRenamed("pairs", "nearby").join(soon, "crm_cd").join(every, "crm_cd")
-        .where("nearby > 0 AND soon > 0").join(_pairs_nearby(dated), ["crm_cd", "within_m", "within_days"], "left")
+        .where("nearby > 0 AND soon > 0").join(close, ["crm_cd", "within_m", "within_days"], "left")
         .select("crm_cd", "within_m", "within_days", F.coalesce("pairs", F.lit(0)).alias("pair_count"),
                 expected.alias("expected_count"))
         .withColumn("ratio", F.col("pair_count") / F.col("expected_count")))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
-from incidentlens.plans.patterns import hotspot_scores, linked_reports
+import numpy as np
+
+from incidentlens.operators import close_pairs
+from incidentlens.plans.patterns import hotspot_scores, linked_reports, near_repeats
 from tests.test_places import units
 
 DAY = dt.date(2020, 2, 25)
@@ -47,3 +51,42 @@ def test_even_years_have_no_score(spark):
     cells = spark.createDataFrame([(2020, 1, 1, 5), (2020, 9, 9, 5), (2021, 1, 1, 3), (2022, 1, 1, 1), (2022, 1, 2, 9)],
                                   "year int, cell_lat int, cell_lon int, incident_count long")
     assert {r.score for r in hotspot_scores(cells).collect()} == {None}
+
+
+def test_close_pairs_are_made_in_small_portions(monkeypatch):
+    monkeypatch.setattr(close_pairs, "PAIRS_AT_ONCE", 50)
+    made = []
+    members = close_pairs._members
+    monkeypatch.setattr(close_pairs, "_members", lambda *ranges: (made.append(len(x[0])) or x for x in members(*ranges)))
+    draw = np.random.default_rng(5)
+    # Around the pole and on both sides of 180 degrees; the last points have a thousand days each.
+    lat = np.concatenate([90 - draw.random(60) / 200, draw.random(60) / 200, np.repeat([34.0, 34.001], 1000)]).round(4)
+    lon = np.concatenate([draw.random(60) * 360 - 180, 180.002 - draw.random(60) / 200, np.full(2000, -118.0)]).round(4)
+    lon = np.where(lon > 180, lon - 360, lon)
+    day = np.concatenate([draw.integers(0, 60, 120), np.tile(np.arange(1000) * 30, 2)])
+    rows = list(dict.fromkeys(zip(lat.tolist(), lon.tolist(), day.tolist(), strict=True)))
+    n = draw.integers(1, 4, len(rows))
+    home = np.array([lon > -179.999 for _, lon, _ in rows])
+    near, soon = close_pairs.count_close_pairs(*map(np.array, zip(*rows, strict=True)), n, home, [0, 1000, 4000], [7, 28])
+    # A portion holds 50 pairs or one point's days. Of the four million pairs at the two points, few are near in time.
+    assert max(made) <= 1000 and sum(made) < 20_000
+    wanted = np.zeros((3, 2), int)
+    for i, a in enumerate(rows):
+        for j, b in enumerate(rows):
+            if home[i] and abs(a[2] - b[2]) <= 28 and abs(a[0] - b[0]) < 0.01 and (apart := units(*a[:2], *b[:2])) <= 4000:
+                wanted[(apart > 0) + (apart > 1000), int(abs(a[2] - b[2]) > 7)] += n[i] * (n[j] - (i == j))
+    assert soon.tolist() == wanted.tolist() and near[2] >= soon[2].sum() > 0
+
+
+def test_near_repeats_equal_those_of_every_pair(spark):
+    draw = random.Random(8)
+    rows = [(i, draw.choice([1, 1, 2, None]), 34 + draw.randrange(40) * 0.0011, -118 + draw.randrange(40) * 0.0013,
+             DAY + dt.timedelta(days=draw.randrange(90))) for i in range(400)]
+    pairs = Counter()
+    for a in rows:
+        for b in rows[:a[0]]:
+            apart, days = units(*a[2:4], *b[2:4]), abs((a[4] - b[4]).days)
+            if a[1] and a[1] == b[1] and apart <= 4000 and days <= 28:
+                pairs[a[1], -(-apart // 1000) * 100, max(7, -(-days // 7) * 7)] += 1
+    found = near_repeats(spark.createDataFrame(rows, INCIDENTS)).collect()
+    assert {(r.crm_cd, r.within_m, r.within_days): r.pair_count for r in found if r.pair_count} == pairs
