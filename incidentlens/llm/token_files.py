@@ -10,6 +10,7 @@ lengths never touches the ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -39,6 +40,9 @@ FILE_OPTIONS = {
 REMEMBERED = 800_000
 # Marks that the tokenizer always parts from a letter or digit before them.
 END_MARKS = "!#$%&*+,-./:;=?@^~()[]{}"
+# Letters that normal forms leave alone. The tokenizer never parts a word of these.
+LETTERS = [c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªº"]
+only_letters = re.compile(f"[{''.join(LETTERS)}]+").fullmatch
 
 
 @lru_cache(maxsize=2)
@@ -54,23 +58,38 @@ class PieceIds(dict):
 
     The tokenizer drops white space and joins nothing across it, so a text's
     ids are those of its pieces; most pieces occur again and again. A word
-    with marks at its end has the ids of the word and those of the marks.
+    with marks at its end has the ids of the word and those of the marks. Words
+    of plain letters go straight to the tokenizer's model, in the letters that
+    the steps ahead of it would make of them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        self.letters = {ord(c): self._prepared(c) for c in LETTERS}
+        self.ignores_case = self._prepared("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == self._prepared("abcdefghijklmnopqrstuvwxyz")
+
+    def _prepared(self, word: str) -> str:
+        """The word as the tokenizer's model gets it."""
+        steps = self.tokenizer
+        plain = steps.normalizer.normalize_str(word) if steps.normalizer else word
+        return "".join(piece for piece, _ in steps.pre_tokenizer.pre_tokenize_str(plain))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
         if len(self) > REMEMBERED:
             self.clear()
+        if self.ignores_case and text.isascii():
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(END_MARKS)
+        if only_letters(piece):
+            ids = array("i", [token.id for token in self.model.tokenize(piece.translate(self.letters))]).tobytes()
         # Lower case may end in a mark of its own, which the tokenizer joins with those after it.
-        if word != piece and word and word[-1].lower()[-1].isalnum():
+        elif word != piece and word and word[-1].lower()[-1].isalnum():
             ids = self[word] + self[piece[len(word):]]
         else:
             ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()

@@ -63,6 +63,20 @@ def test_ids_of_any_script_equal_the_tokenizers(spark):
         assert np.frombuffer(known.encode(text), np.int32).tolist() == plain.ids, text
 
 
+def test_words_of_plain_letters_need_only_the_model():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    known, draw = PieceIds(tokenizer), random.Random(4)
+    letters = [c for c in map(chr, range(0x100)) if c.isalpha()]
+    texts = [" ".join("".join(draw.choices(some, k=draw.randrange(1, 12))) for _ in range(9)) + "."
+             for some in (letters, "aeinorstTHE", "äöüßÄÖÜéeinst") for _ in range(1000)]
+    plain = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    # Whole texts are no longer needed: only what holds other characters goes through all steps.
+    asked = []
+    known.tokenizer = type("Steps", (), {"encode": lambda _, piece, **options: asked.append(piece) or tokenizer.encode(piece, **options)})()
+    assert [np.frombuffer(known.encode(text), np.int32).tolist() for text in texts] == plain
+    assert all(not piece.isalpha() or set(piece) & {"ª", "º"} for piece in asked)
+
+
 # -- spelling variants ------------------------------------------------------------
 
 def one_apart(a: str, b: str) -> bool:
