@@ -92,10 +92,10 @@ def repeated_runs(texts: list[bytes]) -> list[list[dict]]:
     """For each text, the runs of starts whose string also starts elsewhere in the texts."""
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     words = packed_words(joined, LENGTH)
+    order = suffix_array(joined, words, LENGTH)
     # Texts may hold the byte that parts them, so only strings that end within their text count.
     sizes = np.array([len(text) + 1 for text in texts])
-    left = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(joined))
-    order = suffix_array(joined, words, LENGTH)
+    left = np.repeat((np.cumsum(sizes) - 1).astype(np.int32), sizes) - np.arange(len(joined), dtype=np.int32)
     shared = shares_prefix(words, order[left[order] >= LENGTH], LENGTH)
     out, at = [], 0
     for text in texts:

@@ -5,22 +5,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED_WORDS = 500_000
-
-
-class _WordHashes(dict):
-    """Hashes of words seen before; starts afresh when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
-
-
-_hash_of = _WordHashes()
-
 
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers so that each bit of the result depends on all bits."""
@@ -36,7 +20,7 @@ def shingle_set(text: str | None, length: int) -> np.ndarray:
     words form one shingle; a text without words has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if not len(hashes):
         return hashes
     length = min(length, len(hashes))

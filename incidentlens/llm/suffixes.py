@@ -37,20 +37,25 @@ def _sort_directly(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _rising(text: np.ndarray) -> np.ndarray:
+    """Positions of suffixes that are smaller than the next one."""
+    # A suffix's first byte differs from the next one's, or the run it starts decides.
+    last = len(text) - 1
+    ends = np.append(np.flatnonzero(text[1:] != text[:-1]), last)
+    rises = (ends < last) & (text[ends] < text[np.minimum(ends + 1, last)])
+    return np.flatnonzero(np.repeat(rises, np.diff(ends, prepend=-1))).astype(np.int32)
+
+
 def suffix_array(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     """Positions of all suffixes, in order of their first ``depth`` bytes at least."""
     n = len(text)
-    # A suffix's first byte differs from the next one's, or the run it starts decides.
-    change = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
-    run_end = change[np.searchsorted(change, np.arange(n))]
-    rises = (run_end < n - 1) & (text[run_end] < text[np.minimum(run_end + 1, n - 1)])
-    direct = _sort_directly(words, np.flatnonzero(rises), depth)
+    direct = _sort_directly(words, _rising(text), depth)
     borders = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    waiting[text[-1]].append(np.array([n - 1], np.int32))
     placed = []
     for byte in range(256):
-        moved = np.concatenate(waiting[byte]) if waiting[byte] else np.zeros(0, np.int64)
+        moved = np.concatenate(waiting[byte]) if waiting[byte] else np.zeros(0, np.int32)
         bucket = []
         while len(moved):
             bucket.append(moved)

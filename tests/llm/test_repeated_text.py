@@ -1,6 +1,10 @@
 """How the work of removing repeats grows with copies, over made-up texts."""
 
+import random
+import tracemalloc
+
 from incidentlens.llm import repeated_text
+from incidentlens.llm.shingles import shingle_set
 from incidentlens.llm.tables import let_workers_import
 
 
@@ -53,3 +57,25 @@ def test_runs_in_a_block_stay_within_their_texts():
     found = repeated_text.repeated_runs(texts)
     expected = repeats_of(texts)
     assert [sum(r["n"] for r in runs) > 0 for runs in found] == [n > 0 for n in expected]
+
+
+def measured(work) -> tuple[int, int]:
+    """Bytes that the work leaves behind, and the most that it takes."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_needs_little_more_memory_than_its_block():
+    draw = random.Random(6)
+    texts = [bytes(draw.choices(b"aeinorst ", k=400)) for _ in range(1500)]
+    _, most = measured(lambda: repeated_text.repeated_runs(texts))
+    assert most < 45 * sum(map(len, texts))
+
+
+def test_shingles_leave_no_words_in_memory():
+    left, _ = measured(lambda: [shingle_set(" ".join(f"made{i}up{j}" for j in range(100)), 3) for i in range(300)])
+    assert left < 100_000
