@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.remembered import Remembered, each_text
 from incidentlens.llm.tables import read_table
 
 # Splits a text before merging; merges never cross a split.
@@ -31,22 +32,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Entries that a worker remembers, of words and of token pairs.
-REMEMBERED = 1_000_000
-
-
-class _Remembered(dict):
-    """A dict that works out missing values, and starts afresh when full."""
-
-    def __init__(self, work_out, most: int = REMEMBERED):
-        super().__init__()
-        self.work_out, self.most = work_out, most
-
-    def __missing__(self, key):
-        value = self.work_out(key)
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = value
-        return value
+REMEMBERED = 300_000
 
 
 class ByteBPE:
@@ -60,10 +46,10 @@ class ByteBPE:
         self.prefixes = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.prefixes.add_word(token, rank)
-        self.shorter = _Remembered(self._shorter)
-        self.edges = _Remembered(self._edges)
-        self.can_meet = _Remembered(self._can_meet)
-        self.words = _Remembered(self._word)
+        self.shorter = Remembered(self._shorter, REMEMBERED)
+        self.edges = Remembered(self._edges, REMEMBERED)
+        self.can_meet = Remembered(self._can_meet, REMEMBERED)
+        self.words = Remembered(self._word, REMEMBERED)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, text: str) -> bytes:
@@ -176,7 +162,7 @@ class DocumentCodec:
 
         def encode(texts: pa.Array) -> pa.Array:
             bpe = byte_bpe(lines.value)
-            ids = [bpe.encode(text or "") for text in texts.to_pylist()]
+            ids = [bpe.encode(text or "") for text in each_text(texts)]
             flat = np.frombuffer(b"".join(ids), np.int32)
             return pa.ListArray.from_arrays(_offsets([len(x) // 4 for x in ids]), pa.array(flat))
 

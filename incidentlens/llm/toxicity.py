@@ -9,6 +9,7 @@ saw shares most n-grams with words it did see, so it scores alike.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.remembered import Remembered, each_text
 from incidentlens.llm.tables import read_table
 
 # Labelled documents of each class that the classifier is fitted on, at most.
@@ -52,21 +54,6 @@ def gram_buckets(word: str) -> list[int]:
             for n in GRAMS for i in range(max(1, len(marked) - n + 1))]
 
 
-class WordScores(dict):
-    """Each word's share of the score, worked out once; starts afresh when full."""
-
-    def __init__(self, gram_scores: np.ndarray):
-        super().__init__()
-        self.gram_scores = gram_scores
-
-    def __missing__(self, word: str) -> float:
-        score = float(self.gram_scores[gram_buckets(word)].mean())
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = score
-        return score
-
-
 class ToxicityModel:
     """Trained vectors folded into one number per n-gram, and the bias.
 
@@ -77,18 +64,18 @@ class ToxicityModel:
     def __init__(self, gram_scores: np.ndarray, bias: float):
         self.gram_scores, self.bias = gram_scores, bias
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         known = _word_scores(self.gram_scores.tobytes())
-        odds = np.empty(len(texts))
-        for i, text in enumerate(texts):
-            words = words_of(text)
-            odds[i] = self.bias + (sum(map(known.__getitem__, words)) / (len(words) + BLANKS))
+        sets = map(words_of, texts)
+        odds = np.array([self.bias + sum(map(known.__getitem__, words)) / (len(words) + BLANKS) for words in sets])
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
 @lru_cache(maxsize=1)
-def _word_scores(gram_scores: bytes) -> WordScores:
-    return WordScores(np.frombuffer(gram_scores, np.float32))
+def _word_scores(gram_scores: bytes) -> Remembered:
+    """Each word's share of the score."""
+    scores = np.frombuffer(gram_scores, np.float32)
+    return Remembered(lambda word: float(scores[gram_buckets(word)].mean()), REMEMBERED_WORDS)
 
 
 def _gram_bag(words: set[str], grams_of) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +170,7 @@ def score_documents(documents: DataFrame, model: ToxicityModel, text: str = "tex
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts.to_pylist()), pa.float64())
+        return pa.array(shared.value.scores(each_text(texts)), pa.float64())
 
     return documents.withColumn("toxicity", F.arrow_udf(score, "double")(text))
 
