@@ -1,28 +1,31 @@
 """Web archives (WARC 1.1) with an index of the byte range of every record.
 
-The index comes first: where each record will lie follows from record lengths,
-so offsets, lengths, URLs and digests are known before a byte is written.
-Spark's text writer then writes the archives to any file system that Spark
-can write to: a WARC record ends with two line breaks, which is the writer's
-line separator. Readers pick records from the index, sort their byte ranges,
-and fetch ranges that lie close together in one read.
+Each record is a gzip member of its own, as is usual for archives, so any of
+them can be read alone and common tools read whole files. Tasks write one file
+an archive, to any file system that pyarrow can write to, and return where each
+record lies. Readers pick records from that index, sort their byte ranges, and
+fetch ranges that lie close together in one read.
 """
 
 from __future__ import annotations
 
+import gzip
+import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.llm.tables import let_workers_import, materialize, read_table
+from incidentlens.llm.tables import let_workers_import, read_table
 from incidentlens.session import new_output_dir
 
 # Payloads from this size on are stored once; later copies refer to the first.
 SHARED_FROM_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
+COMPRESSION = 6
 RECORD_END = "\r\n\r\n"
 # Ranges closer than this are read together, up to so much at once.
 GAP_BYTES = 64 << 10
@@ -91,39 +94,68 @@ def _payload_follows() -> Column:
     return F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
 
 
+INDEX_SCHEMA = "page_id bigint, url string, digest string, file string, offset bigint, length bigint"
+
+
+def _writer(folder: str):
+    """Write sorted records to one new file an archive, and return their index."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        system, base = fs.FileSystem.from_uri(folder)
+        system.create_dir(base, recursive=True)
+        written, file, name, offset = None, None, None, 0
+        for batch in batches:
+            places = []
+            for archive, record in zip(batch.column("archive").to_pylist(), batch.column("record"), strict=True):
+                if archive != written:
+                    if file:
+                        file.close()
+                    # A task that runs again writes files of its own; the index names only those of one run.
+                    name = f"{archive:05d}-{uuid.uuid4().hex}.warc.gz"
+                    written, file, offset = archive, system.open_output_stream(f"{base}/{name}", compression=None), 0
+                data = gzip.compress(record.as_py(), COMPRESSION, mtime=0)
+                file.write(data)
+                places.append((f"{folder}/{name}", offset, len(data)))
+                offset += len(data)
+            files, offsets, lengths = zip(*places, strict=True) if places else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("page_id", "url", "digest")),
+                 pa.array(files, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())],
+                ["page_id", "url", "digest", "file", "offset", "length"])
+        if file:
+            file.close()
+
+    return write
+
+
 def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write the pages' records to archives under ``path``; return their index.
 
     ``pages`` has ``page_id``, ``url`` and ``html`` (NULL counts as empty). The index, also kept under ``path``,
     has ``page_id``, ``url``, ``digest``, ``file``, ``offset`` and ``length``. Records go to archives by a hash, so
-    that these are of like size, near ``archive_bytes``. Payloads are moved once, straight to their archive.
+    that these are of like size, near ``archive_bytes`` of payload. Payloads are moved once, straight to their archive.
     """
     spark = pages.sparkSession
+    let_workers_import(spark)
     described = _described(pages)
-    records = materialize(plan_records(described.drop("html")).withColumn(
-        "bytes", (F.octet_length(_head()) + _payload_follows() + len(RECORD_END)).cast("long")))
-    archives = (records.agg(F.sum("bytes")).first()[0] or 0) // archive_bytes + 1
+    plan_records(described.drop("html")).write.option("compression", "zstd").parquet(f"{path}/plan")
+    records = spark.read.parquet(f"{path}/plan")
+    archives = (records.agg(F.sum(_payload_follows())).first()[0] or 0) // archive_bytes + 1
     archive = F.pmod(F.xxhash64("page_id", "hash"), F.lit(archives)).alias("archive")
     order = ["page_id", "hash"]
-    planned = records.select(archive, "*")
-    ahead = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = planned.select("archive", *order, "url", "digest", F.col("bytes").alias("length")).withColumn(
-        "offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
-    index.write.parquet(f"{path}/offsets")
     # A payload and the plan of its record meet in the archive's task, where the sorted window pairs them.
-    payloads = described.select(archive, *order, "html")
-    together = planned.drop("bytes").unionByName(payloads, allowMissingColumns=True)
+    together = records.select(archive, "*").unionByName(
+        described.select(archive, *order, "html"), allowMissingColumns=True)
     payload = F.max("html").over(Window.partitionBy("archive", *order))
+    record = F.concat(_head(), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""), F.lit(RECORD_END))
+    # Spark names its files with the file system they are on, which workers need to know.
+    folder = records.inputFiles()[0].rpartition("/plan/")[0] + "/archives"
     (together.repartition(F.col("archive")).withColumn("payload", payload).where("digest IS NOT NULL")
      .sortWithinPartitions("archive", *order)
-     .select("archive", F.concat(_head(), F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")).alias("value"))
-     .write.option("lineSep", RECORD_END).partitionBy("archive").text(f"{path}/archives"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "part-*").load(f"{path}/archives").select(
-        F.regexp_extract("path", r"/archive=(\d+)/", 1).cast("long").alias("archive"),
-        F.col("path").alias("file"))
-    return spark.read.parquet(f"{path}/offsets").join(files, "archive").select(
-        "page_id", "url", "digest", "file", "offset", "length")
+     .select("archive", F.col("page_id").cast("long"), "url", "digest", record.cast("binary").alias("record"))
+     .mapInArrow(_writer(folder), INDEX_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/index"))
+    return spark.read.parquet(f"{path}/index")
 
 
 def coalesce_ranges(ranges: list[tuple[int, int]], gap: int = GAP_BYTES,
@@ -178,7 +210,7 @@ def read_records(selected: DataFrame) -> DataFrame:
                     for start, end, held in coalesce_ranges(ranges):
                         data = archive.read_at(end - start, start)
                         yield pd.DataFrame(
-                            [parse_record(data[o - start:o - start + n]) for o, n in held],
+                            [parse_record(gzip.decompress(data[o - start:o - start + n])) for o, n in held],
                             columns=[x.split()[0] for x in RECORD_SCHEMA.split(", ")],
                         ).astype({"page_id": "Int64", "refers_to": "Int64"})
 

@@ -1,8 +1,11 @@
 """Each operator against a plain computation over small made-up tables."""
 
+import gzip
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -134,6 +137,18 @@ def test_archives_return_every_page(spark, scratch_dir):
     assert {r.page_id: r.refers_to for r in rows if r.record_type == "revisit"} == {1: 3, 2: 3}
 
 
+def test_archives_hold_records_as_gzip_members(spark, scratch_dir):
+    # Made-up pages; the folder's name has characters that a URI escapes.
+    pages = [(i, f"http://a/{i}", f"<p>page {i}</p>" * 400) for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    index = warc.write_archives(table, f"{scratch_dir}/a b", archive_bytes=50_000).collect()
+    files = {r.file for r in index}
+    assert len(index) == 40 and len(files) > 1
+    assert sum(r.length for r in index) < sum(len(h) for _, _, h in pages) / 4
+    whole = b"".join(gzip.decompress(Path(unquote(urlparse(f).path)).read_bytes()) for f in files)
+    assert whole.count(b"WARC/1.1\r\n") == 40 and all(h.encode() in whole for _, _, h in pages)
+
+
 def test_search_finds_nearly_all_nearest(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 16))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(700, None), (701, [0.0] * 16)],
