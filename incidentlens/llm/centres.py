@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from incidentlens.llm.shingles import overlap, shingle_set
 from incidentlens.llm.tables import materialize
 from incidentlens.operators.components import components
+from incidentlens.operators.joins import broadcast_if_small
 
 # What a task compares at once has about so many documents and shingles on each side.
 BLOCK_DOCUMENTS = 500
@@ -46,12 +47,18 @@ def _jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct texts whose ``doc_id`` is among the nodes.
+
+    Most texts resemble no other. While the nodes' ids fit on every executor, only the texts that they name are moved.
+    """
+    named = broadcast_if_small(nodes.select(F.col("node").alias("doc_id")).distinct())
+    return texts.join(named, "doc_id").withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"])
+
+
 def shingle_sets(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The ``set`` of each text whose ``doc_id`` is among the nodes; ids with several texts have several."""
-    named = nodes.select(F.col("node").alias("doc_id")).distinct()
-    return materialize(
-        texts.join(named, "doc_id").withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "digest"])
-        .select(F.col("doc_id").alias("node"), _sets(words)("text").alias("set")))
+    return materialize(texts_of(nodes, texts).select(F.col("doc_id").alias("node"), _sets(words)("text").alias("set")))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:

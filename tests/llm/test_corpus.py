@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from incidentlens.llm import (
     byte_bpe,
+    centres,
     fingerprints,
     mixing,
     near_duplicates,
@@ -105,6 +106,19 @@ def test_near_copies_are_found_in_crowded_buckets(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()} == right
 
 
+def test_only_texts_of_candidates_are_moved(spark):
+    table = spark.range(100).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = centres.texts_of(spark.createDataFrame([(3,), (7,), (3,)], "node long"), table)
+        assert {r.text for r in found.collect()} == {"text 3", "text 7"}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 9)] + [(20, i) for i in range(21, 25)] + [(3, 3), (None, 4)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
