@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm.remembered import Remembered, each_text
+from incidentlens.llm.remembered import Remembered, each_text, kept_in_worker
 from incidentlens.llm.tables import read_table
 
 # Splits a text before merging; merges never cross a split.
@@ -143,7 +142,7 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def byte_bpe(rank_lines: bytes) -> ByteBPE:
     """The encoder for a rank file's content; a worker keeps it from task to task."""
     pairs = (line.split() for line in rank_lines.splitlines() if line.strip())

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlens.llm.centres import joining_links
+from incidentlens.llm.remembered import let_go_of_idle
 from incidentlens.llm.shingles import scramble, shingle_set
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
 from incidentlens.operators.components import components
@@ -70,6 +71,7 @@ SKETCH = "struct<n_shingles: bigint, set_digest: binary, buckets: array<bigint>>
 
 def _sketch(words: int):
     def sketch(texts: pa.Array) -> pa.Array:
+        let_go_of_idle()
         sets = [shingle_set(text, words) for text in texts.to_pylist()]
         keys = [band_keys(s) for s in sets]
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)

@@ -3,13 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 # Slots in which keys that came once leave a mark.
 SLOTS = 1 << 22
 TEXTS_AT_ONCE = 200
 
+# Results that one task keeps at most.
+KEPT = 4
+# What this worker's present task and the one before it asked for.
+_task: int | None = None
+_now: dict = {}
+_before: dict = {}
+
+
+def let_go_of_idle() -> None:
+    """In a new task, forget what the task before it had no use for.
+
+    Workers outlive the jobs that they run, so the words of one operator would
+    take memory while all later ones work. Each operator on texts calls this.
+    """
+    global _task, _now, _before
+    context = TaskContext.get()
+    task = context.taskAttemptId() if context else None
+    if task != _task:
+        _task, _now, _before = task, {}, _now
+
+
+def kept_in_worker(make: Callable) -> Callable:
+    """Keep a function's results from task to task, as long as tasks ask for them."""
+    @wraps(make)
+    def kept(key):
+        let_go_of_idle()
+        name = make, key
+        if name not in _now:
+            if len(_now) == KEPT:
+                _now.clear()
+            _now[name] = _before[name] if name in _before else make(key)
+        return _now[name]
+
+    return kept
+
 
 class Remembered(dict):
     """A dict that works out missing values, and keeps those asked for again.

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.llm.remembered import let_go_of_idle
 from incidentlens.llm.shingles import scramble
 from incidentlens.llm.suffixes import packed_words, shares_prefix, suffix_array
 from incidentlens.llm.tables import let_workers_import, materialize, read_table
@@ -72,6 +73,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _stretches(texts: pa.Array) -> pa.Array:
+    let_go_of_idle()
     columns, ends = [[], [], []], [0]
     for text in texts.to_pylist():
         data = (text or "").encode()
@@ -108,6 +110,7 @@ def repeated_runs(texts: list[bytes]) -> list[list[dict]]:
 
 def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through stretches sorted by anchor, in blocks that hold whole anchors."""
+    let_go_of_idle()
     kind = pa.list_(pa.struct([("first", pa.int32()), ("n", pa.int32())]))
     keys: list[tuple[int, int]] = []
     texts: list[bytes] = []

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from incidentlens.session import new_output_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def let_workers_import(spark: SparkSession) -> None:
     """Have Python workers look for this library where the driver found it.
 
     Where executors don't share that folder, ship the library with ``--py-files``.
+    Unless the session has a limit, texts go to workers 4 MB at a time:
+    10,000 rows, Spark's own limit, may be any amount of memory.
     """
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.llm.remembered import Remembered, each_text
+from incidentlens.llm.remembered import Remembered, each_text, kept_in_worker
 from incidentlens.llm.tables import read_table
 
 # Labelled documents of each class that the classifier is fitted on, at most.
@@ -71,7 +71,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _word_scores(gram_scores: bytes) -> Remembered:
     """Each word's share of the score."""
     scores = np.frombuffer(gram_scores, np.float32)

@@ -3,8 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-from incidentlens.llm import byte_bpe, toxicity
+from pyspark.sql import functions as F
+
+from incidentlens.llm import byte_bpe, remembered, toxicity
 from incidentlens.llm.remembered import Remembered, each_text
+from incidentlens.llm.tables import let_workers_import
 
 
 def test_words_that_come_once_are_not_kept():
@@ -28,3 +31,26 @@ def test_each_text_comes_once_and_in_order():
     texts = [None if i % 7 == 0 else str(i) for i in range(1001)]
     assert list(each_text(pa.array(texts))) == texts
     assert list(each_text(pa.array([], pa.string()))) == []
+
+
+def test_workers_forget_what_later_tasks_have_no_use_for(monkeypatch):
+    task = type("Task", (), {"taskAttemptId": lambda self: self.number})()
+    monkeypatch.setattr(remembered.TaskContext, "get", lambda: task)
+    made = []
+    one, other = (remembered.kept_in_worker(lambda key, name=name: made.append(name) or [key]) for name in "ab")
+    for task.number in range(3):
+        assert (one(5), other(6)) == ([5], [6])
+    assert made == ["a", "b"]
+    for task.number in range(3, 5):
+        remembered.let_go_of_idle()
+    assert not remembered._now and not remembered._before
+    assert one(5) == [5] and made == ["a", "b", "a"]
+
+
+def test_workers_get_long_texts_a_few_at_a_time(spark):
+    let_workers_import(spark)
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "long")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"), "id")
+    # Random numbers keep the text from being folded into a constant.
+    texts = texts.withColumn("text", F.concat("text", F.rand(1).cast("string")))
+    assert texts.select(size("text").alias("n")).agg(F.max("n")).first()[0] < 10 << 20
