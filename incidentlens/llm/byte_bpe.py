@@ -158,6 +158,7 @@ class DocumentCodec:
 
     def __init__(self, spark: SparkSession, rank_path: str):
         lines = spark.sparkContext.broadcast(read_ranks(rank_path))
+        both = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
 
         def encode(texts: pa.Array) -> pa.Array:
             bpe = byte_bpe(lines.value)
@@ -170,6 +171,11 @@ class DocumentCodec:
             flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
             return pa.array([bpe.decode(flat[a:b].tolist()) for a, b in pairwise(ends.tolist())], pa.binary())
 
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], fields=list(both))
+
+        self._round_trip = F.arrow_udf(round_trip, "struct<token_ids: array<int>, decoded: binary>")
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "binary")
 
@@ -181,6 +187,13 @@ class DocumentCodec:
         """The bytes that the ids stand for; no bytes for NULL."""
         return self._decode(ids)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """``token_ids`` of each text and ``decoded``, their bytes.
+
+        Spark would encode every text twice for ``encode`` and a ``decode`` of its result.
+        """
+        return self._round_trip(text)
+
 
 def encode_documents(documents: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, and ``decoded``, the bytes that they decode to.
@@ -188,9 +201,8 @@ def encode_documents(documents: DataFrame, rank_path: str, text: str = "text") -
     A column of either name is replaced; all others stay as they are. The text
     is encoded whole, without special tokens.
     """
-    codec = DocumentCodec(documents.sparkSession, rank_path)
-    return documents.withColumn("token_ids", codec.encode(text)).withColumn(
-        "decoded", codec.decode("token_ids"))
+    both = DocumentCodec(documents.sparkSession, rank_path).round_trip(text)
+    return documents.withColumns({name: both[name] for name in ("token_ids", "decoded")})
 
 
 def round_trip_report(spark: SparkSession, data_dir: str,

@@ -45,6 +45,13 @@ def test_byte_bpe_gives_the_tokens_of_merging(documents):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_byte_bpe_encodes_each_text_once(documents):
+    encoded = byte_bpe.encode_documents(documents, vocabulary(byte_bpe.RANK_FILE)).select("token_ids", "decoded")
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    calls = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(calls) == 1 and calls[0].count("(text#") == 1
+
+
 def test_suffixes_come_in_order():
     rng = np.random.default_rng(1)
     for letters in (2, 3, 200):
