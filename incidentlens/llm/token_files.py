@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from incidentlens.llm.tables import read_table
 from incidentlens.session import new_output_dir
@@ -38,6 +42,8 @@ FILE_OPTIONS = {
 }
 # Pieces of text whose ids a worker remembers.
 REMEMBERED = 800_000
+# Words that go to the tokenizer's model at once.
+WORDS_AT_ONCE = 10_000
 # Marks that the tokenizer always parts from a letter or digit before them.
 END_MARKS = "!#$%&*+,-./:;=?@^~()[]{}"
 # Letters that normal forms leave alone. The tokenizer never parts a word of these.
@@ -53,6 +59,20 @@ def piece_ids(definition: str) -> PieceIds:
     return PieceIds(tokenizer)
 
 
+def stands_apart(last: str) -> bool:
+    """Whether the tokenizer parts a word that ends in this character from marks after it.
+
+    Its normal form or lower case may end in a mark of its own, which is joined with those.
+    """
+    return unicodedata.normalize("NFC", last).lower()[-1:].isalnum()
+
+
+def put_together(lists: pa.ListArray, picks: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Longer lists out of ``lists``: each holds the picks from one end to the next."""
+    picked = lists.take(pa.array(picks))
+    return pa.ListArray.from_arrays(pa.array(np.asarray(picked.offsets)[ends]), picked.values)
+
+
 class PieceIds(dict):
     """Ids of texts by way of their pieces between spaces.
 
@@ -69,6 +89,12 @@ class PieceIds(dict):
         self.model = tokenizer.model
         self.letters = {ord(c): self._prepared(c) for c in LETTERS}
         self.ignores_case = self._prepared("ABCDEFGHIJKLMNOPQRSTUVWXYZ") == self._prepared("abcdefghijklmnopqrstuvwxyz")
+        self.model_alone = Tokenizer(self.model)
+        self.model_alone.pre_tokenizer = CharDelimiterSplit(" ")
+        # Ids that only the end of a word has, if the model tells them apart.
+        suffix, tokens = getattr(self.model, "end_of_word_suffix", None), tokenizer.get_vocab(with_added_tokens=False)
+        self.closing = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.closing[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
 
     def _prepared(self, word: str) -> str:
         """The word as the tokenizer's model gets it."""
@@ -84,12 +110,61 @@ class PieceIds(dict):
             text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def learn(self, words: list[str]) -> None:
+        """Work out the ids of words of plain letters, many at once.
+
+        If the ids don't show where each word ends, the words are left to be looked up one by one.
+        """
+        for some in batched(words, WORDS_AT_ONCE):
+            prepared = " ".join(some).translate(self.letters)
+            ids = np.array(self.model_alone.encode_batch_fast([prepared], add_special_tokens=False)[0].ids, np.int32)
+            ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist()
+            if len(ends) == len(some):
+                held = ids.tobytes()
+                self.update(zip(some, [held[a:b] for a, b in pairwise([0, *ends])], strict=True))
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, closed by ``end_id``; NULL counts as empty.
+
+        Arrow finds the distinct pieces of all texts and cuts the marks off
+        their ends, so each word is looked up once, however often it occurs.
+        """
+        if len(self) > REMEMBERED:
+            self.clear()
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        found = split.flatten().dictionary_encode()
+        pieces = found.dictionary
+        if self.ignores_case:
+            pieces = pc.if_else(pc.string_is_ascii(pieces), pc.ascii_lower(pieces), pieces)
+        words = pc.utf8_rtrim(pieces, characters=END_MARKS)
+        last = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+        apart = np.array([stands_apart(c) for c in last.dictionary.to_pylist()], bool)[np.asarray(last.indices)]
+        # Every piece becomes two strings over the same characters: the word, and its marks or nothing.
+        starts = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:][:len(pieces) + 1]
+        cuts = np.repeat(starts, 2)[:-1]
+        cuts[1::2] = np.where(apart, starts[:-1] + np.asarray(pc.binary_length(words)), starts[1:])
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pieces.buffers()[2]).dictionary_encode()
+
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self]
+        # Python replaces letters much faster in text that is all ASCII.
+        self.learn([word for word in new if word.isascii() and word.isalpha()])
+        self.learn([word for word in new if not word.isascii() and only_letters(word)])
+        ids = [*map(self.__getitem__, distinct), array("i", [end_id]).tobytes()]
+        of_parts = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32()),
+                                            pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        # The end id follows the pieces as one more, and each text's pieces in turn.
+        of_pieces = put_together(of_parts, np.append(parts.indices, len(parts.dictionary)),
+                                 np.append(np.arange(0, len(cuts), 2), len(cuts)))
+        ends = np.asarray(split.offsets) - split.offsets[0].as_py()
+        return put_together(of_pieces, np.insert(np.asarray(found.indices), ends[1:], len(pieces)),
+                            ends + np.arange(len(ends)))
+
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(END_MARKS)
         if only_letters(piece):
             ids = array("i", [token.id for token in self.model.tokenize(piece.translate(self.letters))]).tobytes()
-        # Lower case may end in a mark of its own, which the tokenizer joins with those after it.
-        elif word != piece and word and word[-1].lower()[-1].isalnum():
+        elif word != piece and stands_apart(word[-1:]):
             ids = self[word] + self[piece[len(word):]]
         else:
             ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
@@ -103,17 +178,15 @@ def token_column(spark: SparkSession, tokenizer_path: str, end_id: int = END_ID)
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        known, end = piece_ids(definition.value), array("i", [end_id]).tobytes()
-        ids = [known.encode(text or "") + end for text in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return piece_ids(definition.value).encode_all(texts, end_id)
 
     return F.arrow_udf(encode, "array<int>")
 
 
 def _crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(np.asarray(x.values).astype("<u4").tobytes()) if x.is_valid else None
-                     for x in ids], pa.int64())
+    held = memoryview(np.asarray(ids.values).astype("<u4").tobytes())
+    ends = (np.asarray(ids.offsets, np.int64) * 4).tolist()
+    return pa.array([zlib.crc32(held[a:b]) for a, b in pairwise(ends)], pa.int64(), mask=np.asarray(ids.is_null()))
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str,

@@ -11,6 +11,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +78,30 @@ def test_words_of_plain_letters_need_only_the_model():
     assert all(not piece.isalpha() or set(piece) & {"ª", "º"} for piece in asked)
 
 
+def test_texts_encoded_together_have_the_tokenizers_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    known, draw = PieceIds(tokenizer), random.Random(6)
+    # Made-up strings; the normal form of the letter before the first full stop ends in a mark.
+    letters = "aB1İıßéΣς漢\u0958\u0307\u0331H² \t\n\v\x1c\x85\u2003,.!;:~'’-_()…<|>="
+    texts = ["\u0958. x", None, "", *("".join(draw.choices(letters, k=draw.randrange(0, 12))) for _ in range(20_000))]
+    plain = [[*e.ids, 7] for e in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert known.encode_all(pa.array(texts), 7).to_pylist() == plain
+    assert known.encode_all(pa.array(texts, pa.large_string()).slice(1, 50), 7).to_pylist() == plain[1:51]
+    assert known.encode_all(pa.array([], pa.string()), 7).to_pylist() == []
+    assert np.frombuffer(known.encode(texts[0]), np.int32).tolist() == plain[0][:-1]
+
+
+def test_a_word_is_worked_out_once_for_all_texts_and_marks():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    known = PieceIds(tokenizer)
+    texts = ["Heath grove, heath! größe", "GROVE; heath... größe?"] * 50
+    plain = [[*e.ids, 2] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    # Words of letters are worked out together, not one by one.
+    known.model = None
+    assert known.encode_all(pa.array(texts), 2).to_pylist() == plain
+    assert {word for word in known if word.isalpha()} == {"heath", "grove", "größe"}
+
+
 # -- spelling variants ------------------------------------------------------------
 
 def one_apart(a: str, b: str) -> bool:
