Keep CSV lines where they are read in reports_from_csv_files

Symptom: reading extracts from CSV spilled heavily, since each task held and sorted all lines of a file block.
Evidence: over 7.7 million reports with a 3 GB heap, 44,063 MB were spilled from memory and 9,474 MB to disk, all while lines were joined to records; 1,019 MB were shuffled. At 0.07 GB of input the largest task there read 285 MB.
Fix: quote marks are counted for each 10,000 lines, and only stretches in which a field holds a line break are moved and sorted. All other lines are records as they stand.
Effect: at 1 GB of input CPU 2108 -> 1440 s, shuffle 2.05 -> 0.08 GB, spill 0.01 -> 0.00 GB, read 9.16 -> 9.16 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 671 -> 75 MB; at 6 GB of input CPU 8861 -> 5549 s, shuffle 12.30 -> 0.45 GB, spill 27.97 -> 0.00 GB, read 55.02 -> 55.05 GB, longest task 81 -> 26 s, peak JVM execution memory of a task 1846 -> 269 MB; with hot keys, at 1 GB of input CPU 2024 -> 1284 s, shuffle 2.04 -> 0.08 GB, spill 0.01 -> 0.00 GB, read 9.16 -> 9.16 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 75 MB.

@@ -2,8 +2,9 @@
 
 Spark splits a large text file at line ends, but a line end inside quotes is
 part of a field. Whether a line starts inside quotes follows from the number
-of quote marks before it: they are counted for each block of a file first, a
-small table, and then along the lines of each block.
+of quote marks before it. They are counted for each stretch of some thousand
+lines first, a small table. In most stretches every line is a record and stays
+where it was read; only lines of the others are moved, to be joined in order.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BLOCK = "file, block"
+LINES_PER_STRETCH = 10_000
+_KEYS = ["file", "block", "stretch"]
+_STRETCH = ", ".join(_KEYS)
 
 
 def _joined(pieces: str, order: str) -> Column:
@@ -20,6 +23,26 @@ def _joined(pieces: str, order: str) -> Column:
     return F.array_join(F.transform(held, lambda piece: piece[pieces]), "\n")
 
 
+def _joined_records(lines: DataFrame, header: bool) -> DataFrame:
+    """The records of stretches in which some go over several lines."""
+    # ``record`` numbers the records of a stretch; 0 is the rest of one that began in an earlier stretch.
+    numbered = lines.selectExpr(
+        "*", f"ahead + sum(quotes) OVER (PARTITION BY {_STRETCH} ORDER BY line) - quotes AS before",
+    ).selectExpr("*", f"count_if(before % 2 = 0) OVER (PARTITION BY {_STRETCH} ORDER BY line) AS record")
+    records = numbered.groupBy(*_KEYS, "record").agg(
+        _joined("value", "line").alias("value"), F.expr("bool_or(line <=> header_line)").alias("first"),
+        F.first((F.col("ahead") + F.col("held")) % 2 == 1).alias("goes_on"),
+    ).selectExpr("*", f"record = 0 OR (goes_on AND record = max(record) OVER (PARTITION BY {_STRETCH})) AS in_part")
+    # Records that cross stretches: two parts a stretch at most.
+    parts = records.where("in_part").selectExpr(
+        "*", "count_if(record > 0) OVER (PARTITION BY file ORDER BY block, stretch, record) AS crossing")
+    crossing = parts.withColumn("place", F.struct("block", "stretch", "record")).groupBy("file", "crossing").agg(
+        F.expr("bool_or(first)").alias("first"), _joined("value", "place").alias("value"))
+    found = records.where("NOT in_part").select("file", "first", "value").unionByName(
+        crossing.select("file", "first", "value"))
+    return (found.where("NOT first") if header else found).select("file", "value")
+
+
 def read_records(spark: SparkSession, paths: str | list[str], header: bool = True) -> DataFrame:
     """One row for each CSV record: ``file`` and ``value``, its text as written.
 
@@ -30,22 +53,18 @@ def read_records(spark: SparkSession, paths: str | list[str], header: bool = Tru
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), "value",
-        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"))
-    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("held")).selectExpr(
-        "file", "block", "sum(held) OVER (PARTITION BY file ORDER BY block) - held AS ahead", "held")
-    # ``record`` numbers the records of a block; 0 is the rest of one that began in an earlier block.
-    numbered = lines.join(blocks, ["file", "block"]).selectExpr(
-        "*", f"ahead + sum(quotes) OVER (PARTITION BY {_BLOCK} ORDER BY line) - quotes AS before",
-    ).selectExpr("*", f"count_if(before % 2 = 0) OVER (PARTITION BY {_BLOCK} ORDER BY line) AS record")
-    records = numbered.groupBy("file", "block", "record").agg(
-        _joined("value", "line").alias("value"), F.first((F.col("ahead") + F.col("held")) % 2 == 1).alias("goes_on"),
-    ).selectExpr("*", f"record = 0 OR (goes_on AND record = max(record) OVER (PARTITION BY {_BLOCK})) AS in_part")
-    # Records that cross blocks: two parts a block at most.
-    parts = records.where("in_part").selectExpr(
-        "*", "count_if(record > 0) OVER (PARTITION BY file ORDER BY block, record) AS crossing")
-    crossing = parts.withColumn("place", F.struct("block", "record")).groupBy("file", "crossing").agg(
-        F.min("place").alias("first"), _joined("value", "place").alias("value")).select("file", "first.*", "value")
-    whole = records.where("NOT in_part").select("file", "block", "record", "value").unionByName(crossing)
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"),
+    ).withColumn("stretch", F.expr(f"line div {LINES_PER_STRETCH}"))
+    along = f"PARTITION BY file ORDER BY {_STRETCH}"
+    stretches = lines.groupBy(*_KEYS).agg(
+        F.sum("quotes").alias("held"), F.min("line").alias("first_line"), F.expr("bool_or(quotes % 2 = 1)").alias("broken"),
+    ).selectExpr(*_KEYS, "held", "broken", f"sum(held) OVER ({along}) - held AS ahead",
+                 f"if(row_number() OVER ({along}) = 1, first_line, NULL) AS header_line")
+    apart = "broken OR ahead % 2 = 1"
+    # One row for thousands of lines: small beside any text.
+    whole = lines.join(F.broadcast(stretches.where(f"NOT ({apart})")), _KEYS)
     if header:
-        whole = whole.where("block > 0 OR record > 1")
-    return whole.select("file", F.regexp_replace("value", r"\r\z", "").alias("value")).where("value <> ''")
+        whole = whole.where("NOT line <=> header_line")
+    records = whole.select("file", "value").unionByName(
+        _joined_records(lines.join(F.broadcast(stretches.where(apart)), _KEYS), header))
+    return records.select("file", F.regexp_replace("value", r"\r\z", "").alias("value")).where("value <> ''")
