Score only likely neighbours exactly in op8_nearest_vectors

Symptom: the search spent most of its time in Python, once for every query.
Evidence: of 17,000 vectors about 13,700 are candidates of a query. A profile shows most time in copying and scoring all of them, in looking up buckets with sorts, and in making a table for each query.
Fix: one matrix product gives the scores of 16 queries with a block of vectors. Only candidates that rounding could place among the nearest are scored again, row by row as before, so results and ties stay the same. Probed buckets are found by binary search, and a block's results form one table.
Effect: at 0.6 GB of input CPU 293 -> 218 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11007 -> 2226 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 391 -> 68 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 0.6 GB of input CPU 268 -> 201 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,6 +30,8 @@ WIDTH = 1.6
 PROBES = 400
 VECTORS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 5_000
+# Queries whose products with a block of vectors are held in memory at once.
+QUERIES_AT_ONCE = 16
 
 
 class ProbedTables:
@@ -45,6 +47,8 @@ class ProbedTables:
         self.slopes = rng.normal(size=(TABLES, vectors.shape[1] + 1, PROJECTIONS))
         self.shifts = rng.uniform(0, WIDTH, (TABLES, PROJECTIONS))
         self.steps = np.array(list(product((-1, 0, 1), repeat=PROJECTIONS)))
+        # A step changes a cell's code by the same amount everywhere.
+        self.code_steps = self._code(self.steps) - self._code(np.zeros(PROJECTIONS))
         scaled = vectors / longest
         rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1, keepdims=True)))
         self.buckets = []
@@ -70,8 +74,11 @@ class ProbedTables:
             to_border = np.stack([inside**2, np.zeros_like(at), (1 - inside)**2])
             cost = to_border[self.steps + 1, np.arange(PROJECTIONS)].sum(1)
             likely = np.argpartition(cost, PROBES)[:PROBES] if len(cost) > PROBES else slice(None)
-            probed = self._code(cell + self.steps[likely])
-            found |= np.isin(codes, probed)[bucket_of]
+            probed = self._code(cell) + self.code_steps[likely]
+            at = np.minimum(np.searchsorted(codes, probed), len(codes) - 1)
+            opened = np.zeros(len(codes), bool)
+            opened[at[codes[at] == probed]] = True
+            found |= opened[bucket_of]
         return np.flatnonzero(found)
 
 
@@ -82,6 +89,15 @@ def usable(vector: str = "embedding") -> Column:
     return values.isNotNull() & finite & F.exists(values, lambda x: x != 0)
 
 
+def _best(rows: np.ndarray, near: np.ndarray, error: float, neighbours: int) -> np.ndarray:
+    """The rows that may be among the best, by products that are wrong by up to ``error``."""
+    if len(rows) <= neighbours:
+        return rows
+    products = near[rows]
+    least = np.partition(products, -neighbours)[-neighbours]
+    return rows[~(products < least - 2 * error)]
+
+
 def _search(neighbours: int, longest: float):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -89,18 +105,19 @@ def _search(neighbours: int, longest: float):
             vectors = vectors.sort_values("id", kind="stable")
             ids, matrix = vectors["id"].to_numpy(), np.stack(vectors["vector"]).astype(np.float64)
             tables = ProbedTables(matrix, longest)
-            for query_id, query in zip(queries["id"], queries["vector"], strict=True):
-                query = np.asarray(query, np.float64)
-                rows = tables.candidates(query)
-                rows = rows[ids[rows] != query_id]
-                # Equal vectors get equal products here, so that ids settle ties.
-                scores = np.einsum("ij,j->i", matrix[rows], query)
-                if len(rows) > neighbours:
-                    least = np.partition(scores, -neighbours)[-neighbours]
-                    rows, scores = rows[scores >= least], scores[scores >= least]
-                best = np.lexsort((ids[rows], -scores))[:neighbours]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[rows][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+            rounding = 2 * matrix.shape[1] * np.finfo(np.float64).eps * longest
+            for start in range(0, len(queries), QUERIES_AT_ONCE):
+                part = queries.iloc[start:start + QUERIES_AT_ONCE]
+                asked = np.stack(part["vector"]).astype(np.float64)
+                for query_id, query, near in zip(part["id"], asked, asked @ matrix.T, strict=True):
+                    rows = tables.candidates(query)
+                    rows = _best(rows[ids[rows] != query_id], near, rounding * np.linalg.norm(query), neighbours)
+                    # Equal vectors get equal products here, so that ids settle ties.
+                    scores = np.einsum("ij,j->i", matrix[rows], query)
+                    best = np.lexsort((ids[rows], -scores))[:neighbours]
+                    out.append((np.full(len(best), query_id), ids[rows][best], scores[best]))
+        columns = [np.concatenate(column) for column in zip(*out, strict=True)] if out else [[], [], []]
+        return pd.DataFrame(dict(zip(["query_id", "id", "score"], columns, strict=True)))
 
     return search
 

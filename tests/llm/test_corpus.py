@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -181,6 +182,21 @@ def test_search_finds_nearly_all_nearest(spark):
     assert len({(r.query_id, r.id) for r in found} & right) >= 0.9 * len(right)
 
 
+def test_search_scores_only_likely_neighbours_and_keeps_ties():
+    # Made-up vectors of few values, so that many are equal; ids repeat, too.
+    vectors = np.random.default_rng(5).integers(1, 4, size=(400, 5)).astype(float)
+    table = pd.DataFrame({"id": np.arange(400) // 2, "vector": list(vectors)})
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    found = nearest_vectors._search(7, longest)(table, table[:60])
+    tables, expected = nearest_vectors.ProbedTables(vectors, longest), []
+    for own, query in zip(table["id"][:60], vectors, strict=False):
+        scored = [(-(vectors[i] @ query), table["id"][i]) for i in tables.candidates(query) if table["id"][i] != own]
+        expected += [(own, i, -less) for less, i in sorted(scored)[:7]]
+    assert list(found.itertuples(index=False, name=None)) == expected
+    near = np.array([5.0, 1.0, 3.0, 3.0 - 1e-9, 2.0, 4.0])
+    assert nearest_vectors._best(np.arange(1, 6), near, 1e-8, 2).tolist() == [2, 3, 5]
+
+
 def test_mix_meets_its_targets(documents):
     placed = mixing.place_in_streams(documents.select("doc_id", "source", source_key().alias("of"),
                                                       word_count("text").alias("size")))
