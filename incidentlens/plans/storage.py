Move each row once in report_history

Symptom: the history of reports shuffled all 28 columns of nearly every row twice, first by report and date, then by report alone.
Evidence: over 1.5 million rows (0.06 GB of Parquet) 539 MB were written and read in two exchanges of 270 and 269 MB.
Fix: rows are dealt by report once, which serves both the choice of a day's greatest row and the comparison of versions. Reports with more than 10,000 rows, found by a sketch of fixed size, are first reduced to one row a day as before, so they don't fill one task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 891 s, shuffle 5.78 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.77 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 470 -> 176 MB; at 6 GB of input CPU 4605 -> 3728 s, shuffle 34.94 -> 17.94 GB, spill 10.12 -> 0.00 GB, read 4.13 -> 4.66 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 906 -> 252 MB; with hot keys, at 1 GB of input CPU 1040 -> 922 s, shuffle 5.77 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.77 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 470 -> 176 MB.

@@ -21,6 +21,9 @@ from incidentlens.sources.sinks import write_table
 CURRENT_COLUMNS = ["dr_no", "date_rptd", "date_occ", "status", "area", "weapon_used_cd",
                    "lat", "lon"]
 
+# Rows of one report beyond which its history is first reduced where the rows are read.
+CROWDED_ROWS = 10_000
+
 
 def write_by_year(incidents: DataFrame, path: str) -> None:
     """Write typed incidents partitioned by occurrence year (NULL has its own folder).
@@ -94,16 +97,34 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(f"{base}/v1")
 
 
+def crowded_reports(rows: DataFrame) -> list[int]:
+    """Numbers of reports with so many rows that one task should not get them all.
+
+    A sketch of fixed size counts them, so only a short list leaves the tasks.
+    """
+    often = rows.selectExpr("inline(approx_top_k(dr_no, 100, 5000))")
+    return [r["item"] for r in often.where(F.col("count") > CROWDED_ROWS).where("item IS NOT NULL").collect()]
+
+
+def greatest_of_day(dated: DataFrame) -> DataFrame:
+    """Of each report's rows of one date, the greatest."""
+    return dated.groupBy("dr_no", "valid_from").agg(F.max("held").alias("held"))
+
+
 def report_versions(rows: DataFrame) -> DataFrame:
     """Every version of each report among raw extract rows, with all columns and its validity.
 
     Of a report's rows of one report date the greatest counts, so neither
     repeated rows nor their order change anything. A version begins where any
-    column but the report date differs from the row before.
+    column but the report date differs from the row before. Rows are moved
+    once, by report; a report with very many is first reduced to one row a day.
     """
     watched = [c for c in INCIDENT_NAMES if c not in ("dr_no", "date_rptd")]
-    daily = rows.groupBy("dr_no", us_date("date_rptd").alias("valid_from")).agg(
-        F.max(F.struct(*INCIDENT_NAMES[1:])).alias("held"))
+    dated = rows.select("dr_no", us_date("date_rptd").alias("valid_from"), F.struct(*INCIDENT_NAMES[1:]).alias("held"))
+    if crowded := crowded_reports(rows):
+        is_crowded = F.coalesce(F.col("dr_no").isin(crowded), F.lit(False))
+        dated = greatest_of_day(dated.where(is_crowded)).unionByName(dated.where(~is_crowded))
+    daily = greatest_of_day(dated.repartition("dr_no"))
     along = Window.partitionBy("dr_no").orderBy(F.asc_nulls_first("valid_from"))
     before = daily.withColumns({"before": F.lag("held").over(along), "place": F.row_number().over(along)})
     changes = F.concat_ws(",", *(F.when(~F.col(f"held.{c}").eqNullSafe(F.col(f"before.{c}")), c) for c in watched))

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from incidentlens.plans import storage
 from incidentlens.plans.outlook import expected_reports, forecast
 from incidentlens.plans.patterns import near_repeats
 from incidentlens.plans.storage import report_versions
@@ -45,6 +46,27 @@ def test_history_ignores_repeats_and_order(spark):
             (days[0], days[1], ""), (days[1], days[2], "status"), (days[2], None, "area,lat")]
 
 
+def test_history_moves_rows_once_and_spreads_crowded_reports(spark, monkeypatch):
+    def row(number, day, status):
+        held = {"dr_no": number, "date_rptd": day and f"01/{day:02d}/2020 12:00:00 AM", "status": status}
+        return tuple(held.get(c) for c in RAW_INCIDENT_SCHEMA.names)
+
+    # Made-up reports: one with many rows, some without a date, a status or a number.
+    rows = [row(1, 1 + i % 9, "AO" if i % 4 else "IC") for i in range(60)] + [row(1, None, None)] * 3
+    rows += [row(2, 5, "IC"), row(2, 5, "IC"), row(2, 7, None), row(None, 3, "IC"), row(None, None, "AO")]
+    table = spark.createDataFrame(rows, RAW_INCIDENT_SCHEMA)
+    shuffles, found = [], []
+    for most in (storage.CROWDED_ROWS, 20):
+        monkeypatch.setattr(storage, "CROWDED_ROWS", most)
+        versions = storage.report_versions(table)
+        shuffles.append(versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        found.append(sorted(map(str, versions.collect())))
+    assert storage.crowded_reports(table) == [1]
+    assert shuffles == [1, 2] and found[0] == found[1]
+    # Report 1 has IC, the greatest status, on every day; its rows without a date come first.
+    assert len(found[0]) == 6
+
+
 @pytest.mark.parametrize("report, schema", [
     (forecast, COUNTS), (expected_reports, TYPED_INCIDENT_SCHEMA), (near_repeats, TYPED_INCIDENT_SCHEMA),
     (report_versions, RAW_INCIDENT_SCHEMA)])
